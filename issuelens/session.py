@@ -34,3 +34,12 @@ def shared_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
     return local
+
+
+def store_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tables this library publishes for one source folder."""
+    import hashlib
+    import os
+
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/issuelens/{key}"

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_published"
+MANIFEST_SCHEMA = "run_id string, table_name string, row_count long, published_at timestamp"
 
 
 def new_run_id() -> str:
@@ -28,6 +29,27 @@ def run_path(root: str, table: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{table}/run={run_id}"
 
 
+def write_table(root: str, name: str, df: DataFrame, run_id: str) -> int:
+    """Write one table of a load into its run folder; returns the rows written."""
+    seen = Observation(f"rows_{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+        run_path(root, name, run_id)
+    )
+    return int(seen.get["rows"])
+
+
+def commit(spark: SparkSession, root: str, run_id: str, counts: dict[str, int]) -> None:
+    """Publish the tables a load wrote, all at once."""
+    stamp = _dt.datetime.now(_dt.timezone.utc)
+    records = [(run_id, name, int(n), stamp) for name, n in counts.items()]
+    (
+        spark.createDataFrame(records, MANIFEST_SCHEMA)
+        .coalesce(1)
+        .write.mode("append")
+        .json(f"{root.rstrip('/')}/{MANIFEST}")
+    )
+
+
 def publish(
     spark: SparkSession,
     root: str,
@@ -39,31 +61,14 @@ def publish(
     Returns the run id and the rows written per table, counted while writing.
     """
     run_id = run_id or new_run_id()
-    counts: dict[str, int] = {}
-    for name, df in tables.items():
-        seen = Observation(f"rows_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-            run_path(root, name, run_id)
-        )
-        counts[name] = int(seen.get["rows"])
-    stamp = _dt.datetime.now(_dt.timezone.utc)
-    records = [(run_id, name, counts[name], stamp) for name in tables]
-    (
-        spark.createDataFrame(
-            records, "run_id string, table_name string, row_count long, published_at timestamp"
-        )
-        .coalesce(1)
-        .write.mode("append")
-        .json(f"{root.rstrip('/')}/{MANIFEST}")
-    )
+    counts = {name: write_table(root, name, df, run_id) for name, df in tables.items()}
+    commit(spark, root, run_id, counts)
     return run_id, counts
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every publish record under ``root``."""
-    return spark.read.schema(
-        "run_id string, table_name string, row_count long, published_at timestamp"
-    ).json(f"{root.rstrip('/')}/{MANIFEST}")
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/{MANIFEST}")
 
 
 def current_run(spark: SparkSession, root: str, table: str) -> str:
@@ -80,6 +85,14 @@ def current_run(spark: SparkSession, root: str, table: str) -> str:
     return row["run_id"]
 
 
+def has_published(spark: SparkSession, root: str, table: str) -> bool:
+    try:
+        current_run(spark, root, table)
+    except Exception:
+        return False
+    return True
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The current snapshot of ``table``."""
     return spark.read.parquet(run_path(root, table, current_run(spark, root, table)))
