@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from issuelens.operators import report, summary
+from issuelens.plans.quality import saved_summary
 from issuelens.plans.summary import REPO_ISSUE_SUMMARY_SQL, STG_ISSUES_SQL, staged_issues
 
 # The selection the report jobs run with.
@@ -63,6 +64,11 @@ def summary_for_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.summary_for_repos(built, DEFAULT_FILTER.repos)
 
 
+def summary_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved summary table, unchanged, largest repositories first."""
+    return report.ordered_summary(saved_summary(spark, data_dir))
+
+
 # DuckDB statements of the same results, built on the staging statement.
 FILTERED_ISSUES_SQL = f"""
 with stg as ({STG_ISSUES_SQL})
@@ -153,3 +159,9 @@ select cast(row_number() over (order by total_issues desc, repo) as integer) as
 from s
 where repo in ('lumenforge/lumen', 'quarrybyte/quarry-cli', 'tidewell/tidewell-sdk')
 """
+
+SUMMARY_READ_SQL = f"""
+with s as ({REPO_ISSUE_SUMMARY_SQL})
+select cast(row_number() over (order by total_issues desc, repo) as integer) as position, *
+from s
+"""

@@ -16,6 +16,7 @@ CASES = [
     (report.weekly_issues_by_repo, report.WEEKLY_ISSUES_BY_REPO_SQL),
     (report.top_contributors, report.TOP_CONTRIBUTORS_SQL),
     (report.summary_for_repos, report.SUMMARY_FOR_REPOS_SQL),
+    (report.summary_read, report.SUMMARY_READ_SQL),
     (current.current_repos, current.CURRENT_REPOS_SQL),
 ]
 
