@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from issuelens.operators import report, summary
 from issuelens.plans.quality import saved_summary
 from issuelens.plans.summary import REPO_ISSUE_SUMMARY_SQL, STG_ISSUES_SQL, staged_issues
+from issuelens.session import store_root
+from issuelens.sources.snapshots import commit, new_run_id, run_path, write_table
 
 # The selection the report jobs run with.
 DEFAULT_FILTER = report.ReportFilter(
@@ -69,6 +71,46 @@ def summary_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.ordered_summary(saved_summary(spark, data_dir))
 
 
+PANELS_SCHEMA = "panel string, row_count bigint"
+
+
+def refresh_panels(
+    spark: SparkSession, data_dir: str, flt: report.ReportFilter = DEFAULT_FILTER
+) -> tuple[str, str, dict[str, int]]:
+    """Compute every panel of the report in one job and publish them together.
+
+    Raw rows are staged and filtered once: the filtered rows are written to
+    the shared folder, and every panel over them reads that copy instead of
+    re-deriving it.  The choices panel and the summary read the staged rows
+    and the saved summary table.  Returns the folder, the run id and the
+    rows written per table.
+    """
+    root = f"{store_root(spark, data_dir)}/report"
+    staged = staged_issues(spark, data_dir)
+    run_id = new_run_id()
+    kept = report.filter_issues(staged, flt)
+    counts = {"filtered_issues": write_table(root, "filtered_issues", kept, run_id)}
+    rows = spark.read.parquet(run_path(root, "filtered_issues", run_id))
+    panels = {
+        "filter_options": report.filter_options(staged),
+        "issue_kpis": report.issue_kpis(rows),
+        "issues_by_state": report.issues_by_state(rows),
+        "weekly_issues": report.weekly_issues(rows),
+        "top_contributors": report.top_contributors(rows, k=10),
+        "summary_for_repos": report.summary_for_repos(saved_summary(spark, data_dir), flt.repos),
+    }
+    for name, df in panels.items():
+        counts[name] = write_table(root, name, df, run_id)
+    commit(spark, root, run_id, counts)
+    return root, run_id, counts
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every report panel at once; one row per published table with its row count."""
+    _, _, counts = refresh_panels(spark, data_dir)
+    return spark.createDataFrame(sorted(counts.items()), PANELS_SCHEMA)
+
+
 # DuckDB statements of the same results, built on the staging statement.
 FILTERED_ISSUES_SQL = f"""
 with stg as ({STG_ISSUES_SQL})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import assert_same, duck
+from helpers import assert_same, duck, rows
 from issuelens.plans import current, report
 
 CASES = [
@@ -36,3 +36,24 @@ def test_current_issues_keys(spark, request, folder):
     got = current.current_issues(spark, data_dir).selectExpr(*keys.split(", "))
     want = duck(data_dir, f"select {keys} from ({current.CURRENT_ISSUES_SQL})")
     assert_same(got, want)
+
+
+def test_report_refresh_publishes_every_panel(spark, sf001):
+    from issuelens.plans import report as plans_report
+
+    root, run_id, counts = plans_report.refresh_panels(spark, sf001)
+    singles = {
+        "filtered_issues": plans_report.filtered_issues,
+        "filter_options": plans_report.filter_options,
+        "issue_kpis": plans_report.issue_kpis,
+        "issues_by_state": plans_report.issues_by_state,
+        "weekly_issues": plans_report.weekly_issues,
+        "top_contributors": plans_report.top_contributors,
+        "summary_for_repos": plans_report.summary_for_repos,
+    }
+    assert set(counts) == set(singles)
+    for name, job in singles.items():
+        written = spark.read.parquet(f"{root}/{name}/run={run_id}")
+        alone = job(spark, sf001)
+        assert counts[name] == written.count()
+        assert rows(written.select(*alone.columns).collect()) == rows(alone.collect()), name
