@@ -155,7 +155,12 @@ def page_scan(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     Pages beyond ``max_pages`` are cut at the scan, before any body moves.
     """
     near = pages.where(F.col("page").between(1, max_pages))
-    used = used_pages(near).withColumn("n_items", P.array_length("body"))
+    # Partitioning by run satisfies both the landing choice (per page) and the
+    # run windows, so bodies cross the network once.  A run holds at most
+    # max_pages pages, so no partition key is hot.
+    used = used_pages(near.repartition("run_id", "repo")).withColumn(
+        "n_items", P.array_length("body")
+    )
     return mark_reads(used, max_pages)
 
 
