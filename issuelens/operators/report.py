@@ -37,13 +37,52 @@ class ReportFilter:
     end: _dt.date | None = None
 
 
-def numbered(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
-    """Number the rows of a small result from 1 in the given order.
+def numbered_small(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
+    """Number the rows of a result already cut to a top-k, from 1 in the given order."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+# Bits of monotonically_increasing_id that hold the row index within a task.
+_ROW_BITS = 33
+
 
-    Used only on results that are already cut down to one row per
-    repository or to a top-k, never on issue rows.
+def numbered(
+    df: DataFrame,
+    *order: Column,
+    name: str = "position",
+    totals: Sequence[tuple[str, str, str]] = (),
+) -> DataFrame:
+    """Number rows from 1 in the given order without gathering them in one task.
+
+    A range-partitioned sort spreads the ordered rows over tasks; each task's
+    row count (one row per task, so bounded by the task count) gives its
+    offset, which is broadcast back by task id.  ``totals`` adds whole-input
+    aggregates the same way, as ``(output, "min" | "max", column)``.  The
+    order must be total, so a recomputed task numbers its rows the same.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    ordered = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_task"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    pick = {"min": F.min, "max": F.max}
+    per_task = ordered.groupBy("_task").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[pick[how](c).alias(out) for out, how, c in totals],
+    )
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    offsets = per_task.select(
+        "_task",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        *[pick[how](out).over(everything).alias(out) for out, how, _ in totals],
+    )
+    local = F.col("_mid") - F.shiftleft(F.col("_task").cast("long"), _ROW_BITS)
+    return (
+        ordered.join(F.broadcast(offsets), "_task")
+        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .drop("_task", "_mid", "_offset")
+    )
 
 
 def membership(c: Column, values: Sequence[str] | None) -> Column:
@@ -70,12 +109,16 @@ def filter_options(staged: DataFrame) -> DataFrame:
     per_repo = staged.groupBy("repo").agg(
         F.min("created_at").alias("first_ts"), F.max("created_at").alias("last_ts")
     )
-    everything = Window.partitionBy()
-    return numbered(per_repo, F.col("repo").asc()).select(
+    numbered_repos = numbered(
+        per_repo,
+        F.col("repo").asc(),
+        totals=[("min_ts", "min", "first_ts"), ("max_ts", "max", "last_ts")],
+    )
+    return numbered_repos.select(
         F.col("position"),
         "repo",
-        utc_date(F.min("first_ts").over(everything)).alias("min_date"),
-        utc_date(F.max("last_ts").over(everything)).alias("max_date"),
+        utc_date(F.col("min_ts")).alias("min_date"),
+        utc_date(F.col("max_ts")).alias("max_date"),
     )
 
 
@@ -169,7 +212,7 @@ def top_contributors(filtered: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(*order)
         .limit(k)
     )
-    return numbered(top, *order).select("position", "repo", "author_login", "issues_opened")
+    return numbered_small(top, *order).select("position", "repo", "author_login", "issues_opened")
 
 
 def summary_for_repos(summary: DataFrame, repos: Sequence[str] | None) -> DataFrame:

@@ -57,3 +57,18 @@ def test_report_refresh_publishes_every_panel(spark, sf001):
         alone = job(spark, sf001)
         assert counts[name] == written.count()
         assert rows(written.select(*alone.columns).collect()) == rows(alone.collect()), name
+
+
+def test_numbered_spans_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from issuelens.operators.report import numbered
+
+    df = spark.range(0, 20000, 1, 9).select(
+        (F.col("id") * 7919 % 20000).alias("k"), (F.col("id") % 13).alias("v")
+    )
+    got = numbered(df.repartition(11), F.col("k").desc(), totals=[("lo", "min", "v"), ("hi", "max", "v")])
+    out = got.collect()
+    assert len(out) == 20000
+    assert all(r["position"] == 20000 - r["k"] for r in out)
+    assert {(r["lo"], r["hi"]) for r in out} == {(0, 12)}
