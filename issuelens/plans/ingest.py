@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from issuelens.operators import landings, staging, summary
 from issuelens.plans.quality import run_checks
 from issuelens.plans.summary import AS_OF
 from issuelens.session import store_root, use_utc
+from issuelens.sources import tracker_api
 from issuelens.sources.snapshots import commit, new_run_id, read_published, write_table
-from issuelens.sources.tables import read_declared
+from issuelens.sources.tables import read_declared, table_path
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,38 @@ def landed_root(spark: SparkSession, data_dir: str) -> str:
     return f"{store_root(spark, data_dir)}/landed"
 
 
+def land_from_api(
+    spark: SparkSession,
+    data_dir: str,
+    repos: str,
+    base_url: str,
+    token: str,
+    formats: tuple[str, str] = ("tracker_issue_pages", "tracker_repo_bodies"),
+    **options: str,
+) -> dict[str, int]:
+    """Fetch issue pages and repository objects and append them to a data folder.
+
+    One task per repository for each resource.  The landings are appended as
+    new files of ``issue_pages.parquet`` and ``repo_bodies.parquet``, which the
+    batch ingest reads and the streaming ingest picks up as they appear.
+    ``formats`` names the two registered sources to read from.  Returns the
+    landings written by this call, per table.
+    """
+    tracker_api.register(spark)
+    landed = {}
+    for name, fmt in zip(("issue_pages", "repo_bodies"), formats):
+        reader = spark.read.format(fmt).option("repos", repos).option("base_url", base_url)
+        reader = reader.option("token", token)
+        for key, value in options.items():
+            reader = reader.option(key, str(value))
+        seen = Observation(f"landed_{name}")
+        reader.load().observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
+            table_path(data_dir, name)
+        )
+        landed[name] = int(seen.get["rows"])
+    return landed
+
+
 def issue_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid issue item of every landed page, pull requests dropped, repeats kept."""
     return landings.extract_items(issue_pages(spark, data_dir))
