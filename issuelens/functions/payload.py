@@ -101,38 +101,41 @@ def label_maps(m: Column) -> Column:
     return item_maps(m["labels"])
 
 
-def labels_unnamed(m: Column) -> Column:
-    """True when some label entry is not an object with a ``name`` key."""
+def labels_unnamed(labels: Column) -> Column:
+    """True when some entry of parsed labels is not an object with a ``name`` key."""
     return F.coalesce(
-        F.exists(label_maps(m), lambda x: ~F.coalesce(F.map_contains_key(x, "name"), F.lit(False))),
+        F.exists(labels, lambda x: ~F.coalesce(F.map_contains_key(x, "name"), F.lit(False))),
         F.lit(False),
     )
 
 
-def item_violations(m: Column) -> Column:
+def item_violations(m: Column, labels: Column | None = None) -> Column:
     """Every rule a non-pull-request issue item breaks, as names.
 
     An absent required key gives its name; a labels value that is null or
     not a list gives ``labels``; a label without a name gives ``labels.name``.
+    ``labels`` is the item's parsed labels when a caller has them already.
     """
+    labels = label_maps(m) if labels is None else labels
     absent = missing_keys(m, ISSUE_REQUIRED_KEYS)
-    null_labels = has_key(m, "labels") & label_maps(m).isNull()
+    null_labels = has_key(m, "labels") & labels.isNull()
     return F.concat(
         absent,
         F.when(null_labels, F.array(F.lit("labels"))).otherwise(F.array().cast("array<string>")),
-        F.when(labels_unnamed(m), F.array(F.lit("labels.name"))).otherwise(
+        F.when(labels_unnamed(labels), F.array(F.lit("labels.name"))).otherwise(
             F.array().cast("array<string>")
         ),
     )
 
 
-def item_is_valid(m: Column) -> Column:
+def item_is_valid(m: Column, labels: Column | None = None) -> Column:
     """A non-pull-request item that carries every required key and well-formed labels."""
-    return F.size(item_violations(m)) == 0
+    return F.size(item_violations(m, labels)) == 0
 
 
-def issue_fields(m: Column) -> list[Column]:
+def issue_fields(m: Column, labels: Column | None = None) -> list[Column]:
     """The raw-issue columns of one item, text and timestamps kept as given."""
+    labels = label_maps(m) if labels is None else labels
     return [
         m["id"].try_cast("bigint").alias("id"),
         m["number"].try_cast("bigint").alias("number"),
@@ -141,7 +144,7 @@ def issue_fields(m: Column) -> list[Column]:
         F.get_json_object(m["user"], "$.login").alias("author_login"),
         m["created_at"].alias("created_at"),
         m["closed_at"].alias("closed_at"),
-        F.transform(label_maps(m), lambda x: x["name"]).alias("labels"),
+        F.transform(labels, lambda x: x["name"]).alias("labels"),
         m["comments"].try_cast("bigint").alias("comments"),
     ]
 

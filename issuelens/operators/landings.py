@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelens.functions import payload as P
-from issuelens.functions.time import instant
 
 ISSUE_PAGES_SCHEMA = (
     "run_id bigint, repo string, page int, fetched_at timestamp, status int, body string"
@@ -265,28 +264,22 @@ def extract_items(pages: DataFrame) -> DataFrame:
     """Every valid non-pull-request item of every status-200 landing, repeats kept.
 
     Landings whose body is not an array of objects are skipped.  Runs without
-    a shuffle: scan, parse, unnest, filter.
+    a shuffle: scan, parse, unnest, filter.  Each item's labels are parsed
+    once and used both to check it and to project its names.
     """
-    parsed = successful(pages).select(
-        "run_id", "repo", "page", "fetched_at", P.item_maps("body").alias("items")
-    )
+    keys = ["run_id", "repo", "page", "fetched_at"]
+    parsed = successful(pages).select(*keys, P.item_maps("body").alias("items"))
+    item, labels = F.col("item"), F.col("label_objs")
     return (
         parsed.where(P.all_objects(F.col("items")))
+        .select(*keys, F.posexplode("items").alias("position", "item"))
+        .where(~P.is_pull_request(item))
+        .select(*keys, "position", "item", P.label_maps(item).alias("label_objs"))
+        .where(P.item_is_valid(item, labels))
         .select(
-            "run_id",
-            "repo",
-            "page",
-            "fetched_at",
-            F.posexplode("items").alias("position", "item"),
-        )
-        .where(~P.is_pull_request(F.col("item")) & P.item_is_valid(F.col("item")))
-        .select(
-            "run_id",
-            "repo",
-            "page",
-            "fetched_at",
+            *keys,
             F.col("position").cast("int").alias("position"),
-            *[c for c in P.issue_fields(F.col("item"))],
+            *P.issue_fields(item, labels),
         )
     )
 
@@ -334,7 +327,7 @@ def recent_items(pages: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
         "repo", F.explode(P.item_maps("body")).alias("item")
     ).where(F.col("item")["id"].isNotNull() & F.col("item")["created_at"].isNotNull())
     newest = Window.partitionBy("repo").orderBy(
-        instant(F.col("item")["created_at"]).desc(),
+        F.col("item")["created_at"].try_cast("timestamp").desc(),
         F.col("item")["id"].try_cast("bigint").desc(),
     )
     return (

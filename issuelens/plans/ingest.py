@@ -30,14 +30,28 @@ QUARANTINE_TABLE = "quarantine"
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread landings read as fewer partitions than cores over all of them.
+
+    Parsing bodies is CPU-bound, and a table stored as one large row group is
+    read by one task.  Such an input is small by construction (fewer splits
+    than cores), so the extra shuffle is cheap; a large input already arrives
+    in many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_declared(spark, data_dir, "issue_pages", landings.ISSUE_PAGES_SCHEMA)
+    return spread(read_declared(spark, data_dir, "issue_pages", landings.ISSUE_PAGES_SCHEMA))
 
 
 def repo_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_declared(spark, data_dir, "repo_bodies", landings.REPO_BODIES_SCHEMA)
+    return spread(read_declared(spark, data_dir, "repo_bodies", landings.REPO_BODIES_SCHEMA))
 
 
 def landed_root(spark: SparkSession, data_dir: str) -> str:

@@ -169,8 +169,9 @@ def test_plans_stay_in_the_jvm_and_limit_top_k(spark, sf001):
     ]:
         plan = physical(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+    # extraction never shuffles by a key; a one-split input may only be spread round-robin
     extract = physical(ingest_plans.issue_extract(spark, sf001))
-    assert "Exchange" not in extract
+    assert "hashpartitioning" not in extract and "rangepartitioning" not in extract
 
 
 def test_refresh_replaces_and_survives_failure(spark, sf001, tmp_path):
