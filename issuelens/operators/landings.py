@@ -152,13 +152,23 @@ def page_scan(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Used landing and read flag of every page a bounded scan can reach.
 
     Pages beyond ``max_pages`` are cut at the scan, before any body moves.
+    The latest landing of each page is chosen with a window over the run
+    (ordered by page, newest landing first), so the landing choice and the
+    run windows of :func:`mark_reads` share one partitioning by run: bodies
+    cross the network once, or not at all when a shuffle join on the run has
+    already placed them.  A run holds at most ``max_pages`` pages, so no
+    partition is hot.
     """
-    near = pages.where(F.col("page").between(1, max_pages))
-    # Partitioning by run satisfies both the landing choice (per page) and the
-    # run windows, so bodies cross the network once.  A run holds at most
-    # max_pages pages, so no partition key is hot.
-    used = used_pages(near.repartition("run_id", "repo")).withColumn(
-        "n_items", P.array_length("body")
+    near = successful(pages.where(F.col("page").between(1, max_pages)))
+    newest_first = Window.partitionBy("run_id", "repo").orderBy(
+        F.col("page"), F.col("fetched_at").desc()
+    )
+    previous = F.lag("page").over(newest_first)
+    used = (
+        near.withColumn("_previous_page", previous)
+        .where(F.col("_previous_page").isNull() | (F.col("_previous_page") != F.col("page")))
+        .drop("_previous_page")
+        .withColumn("n_items", P.array_length("body"))
     )
     return mark_reads(used, max_pages)
 
