@@ -1,15 +1,20 @@
 """Published snapshot tables under a shared folder.
 
 Each load writes its tables into fresh ``run=<id>`` folders and only then
-appends one manifest record per table to ``_published``.  Readers take the
-newest published run of a table, so a load that fails halfway leaves the
-previous snapshot readable, and tables published together switch together.
-Nothing is ever deleted here: old runs stay until an operator prunes them.
+adds one manifest file, holding a record per table, to ``_published``.  The
+manifest file is written under a hidden name and renamed into place, so it
+appears whole or not at all.  Readers take the newest published run of a
+table, so a load that fails halfway leaves the previous snapshot readable,
+and tables published together switch together.  Manifest files are a few
+hundred bytes of bookkeeping and are read and written through the cluster's
+file system API rather than as Spark jobs.  Nothing is ever deleted here:
+old runs stay until an operator prunes them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,16 +43,34 @@ def write_table(root: str, name: str, df: DataFrame, run_id: str) -> int:
     return int(seen.get["rows"])
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def commit(spark: SparkSession, root: str, run_id: str, counts: dict[str, int]) -> None:
     """Publish the tables a load wrote, all at once."""
-    stamp = _dt.datetime.now(_dt.timezone.utc)
-    records = [(run_id, name, int(n), stamp) for name, n in counts.items()]
-    (
-        spark.createDataFrame(records, MANIFEST_SCHEMA)
-        .coalesce(1)
-        .write.mode("append")
-        .json(f"{root.rstrip('/')}/{MANIFEST}")
+    stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
+    text = "".join(
+        json.dumps(
+            {"run_id": run_id, "table_name": name, "row_count": int(n), "published_at": stamp}
+        )
+        + "\n"
+        for name, n in counts.items()
     )
+    jvm = spark.sparkContext._jvm
+    fs, folder = _file_system(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    fs.mkdirs(folder)
+    hidden = jvm.org.apache.hadoop.fs.Path(folder, f".{run_id}.json.tmp")
+    final = jvm.org.apache.hadoop.fs.Path(folder, f"{run_id}.json")
+    out = fs.create(hidden, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(hidden, final):
+        raise OSError(f"could not publish run {run_id} under {root}")
 
 
 def publish(
@@ -66,31 +89,50 @@ def publish(
     return run_id, counts
 
 
+def records(spark: SparkSession, root: str) -> list[dict]:
+    """Every publish record under ``root``, read from the manifest files."""
+    fs, folder = _file_system(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(".") or not name.endswith(".json"):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        found += [json.loads(line) for line in text.splitlines() if line.strip()]
+    return found
+
+
 def manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every publish record under ``root``."""
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/{MANIFEST}")
+    """Every publish record under ``root`` as a DataFrame."""
+    rows = [
+        (
+            r["run_id"],
+            r["table_name"],
+            int(r["row_count"]),
+            _dt.datetime.fromisoformat(r["published_at"]),
+        )
+        for r in records(spark, root)
+    ]
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
 def current_run(spark: SparkSession, root: str, table: str) -> str:
     """The newest published run of ``table``."""
-    row = (
-        manifest(spark, root)
-        .where(F.col("table_name") == table)
-        .orderBy(F.col("published_at").desc(), F.col("run_id").desc())
-        .select("run_id")
-        .first()
-    )
-    if row is None:
+    mine = [r for r in records(spark, root) if r["table_name"] == table]
+    if not mine:
         raise FileNotFoundError(f"no published run of {table} under {root}")
-    return row["run_id"]
+    newest = max(mine, key=lambda r: (_dt.datetime.fromisoformat(r["published_at"]), r["run_id"]))
+    return newest["run_id"]
 
 
 def has_published(spark: SparkSession, root: str, table: str) -> bool:
-    try:
-        current_run(spark, root, table)
-    except Exception:
-        return False
-    return True
+    return any(r["table_name"] == table for r in records(spark, root))
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
