@@ -26,6 +26,7 @@ RAW_VIEW = "raw_issues"
 STAGING_VIEW = "stg_issues"
 SUMMARY_TABLE = "repo_issue_summary"
 REPORT_TABLE = "quality_report"
+CHECKED_SUMMARY = "checked_summary"
 
 
 def run_checks(spark: SparkSession, root: str, staged: DataFrame, built: DataFrame) -> DataFrame:
@@ -102,10 +103,17 @@ def check_issue_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures and pass or fail of the eight checks, written with their violation rows."""
+    """Failures and pass or fail of the eight checks, written with their violation rows.
+
+    The summary is written once and its three checks read the stored copy,
+    rather than each rebuilding it from the raw rows.
+    """
+    root = store_root(spark, data_dir)
     staged = staged_issues(spark, data_dir)
-    built = summary.repo_issue_summary(staged, k=5)
-    return run_checks(spark, store_root(spark, data_dir), staged, built)
+    run_id = new_run_id()
+    n = write_table(root, CHECKED_SUMMARY, summary.repo_issue_summary(staged, k=5), run_id)
+    commit(spark, root, run_id, {CHECKED_SUMMARY: n})
+    return run_checks(spark, root, staged, read_published(spark, root, CHECKED_SUMMARY))
 
 
 # DuckDB statements of the same results over a view named issue_rows (and repo_rows).
