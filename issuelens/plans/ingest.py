@@ -189,3 +189,28 @@ def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = read_published(spark, root, "repo_issue_summary")
     run_checks(spark, root, staged, saved)
     return saved
+
+
+# DuckDB statements of the same results over a view named issue_pages.
+PAGED_SOURCE_SQL = """
+with ok as (
+  select run_id, repo, page, fetched_at,
+         case when json_valid(body) then
+           case when json_type(body) = 'ARRAY' then cast(json_array_length(body) as bigint) end
+         end as n_items
+  from issue_pages where status = 200
+)
+select run_id, repo, page, cast(count(*) as bigint) as landings, max(fetched_at) as fetched_at,
+       arg_max_null(n_items, fetched_at) as n_items
+from ok group by run_id, repo, page
+"""
+
+PAGE_CUTOFF_SQL = f"""
+with used as ({PAGED_SOURCE_SQL}),
+near as (select run_id, repo, page, n_items from used where page between 1 and 3)
+select u.run_id, u.repo, u.page, u.n_items
+from near u
+where (select count(*) from near v
+       where v.run_id = u.run_id and v.page <= u.page
+         and (v.n_items is null or v.n_items <> 0)) = u.page
+"""

@@ -210,3 +210,16 @@ def test_landing_jobs_on_tables(spark, data_root, folder):
     assert rows(ingest.ingest_quarantine(spark, data_dir).collect()) == rows(
         want_bad_issues + want_bad_repos
     )
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_page_jobs_match_sql(spark, data_root, folder):
+    from helpers import duck
+
+    data_dir = os.path.join(data_root, folder)
+    assert rows(ingest.paged_source(spark, data_dir).collect()) == rows(
+        duck(data_dir, ingest.PAGED_SOURCE_SQL)
+    )
+    assert rows(ingest.page_cutoff(spark, data_dir).collect()) == rows(
+        duck(data_dir, ingest.PAGE_CUTOFF_SQL)
+    )

@@ -55,3 +55,11 @@ def test_issue_labels(spark, data_root, folder):
     assert rows(got.collect()) == rows(duck(data_dir, normalise.ISSUE_LABELS_SQL))
     total = duck(data_dir, "select sum(len(labels)) from issue_rows")[0][0]
     assert got.count() == total
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_tracked_repos_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert rows(normalise.tracked_repos(spark, data_dir).collect()) == rows(
+        duck(data_dir, normalise.TRACKED_REPOS_SQL)
+    )
