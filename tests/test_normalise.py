@@ -63,3 +63,16 @@ def test_tracked_repos_match_sql(spark, data_root, folder):
     assert rows(normalise.tracked_repos(spark, data_dir).collect()) == rows(
         duck(data_dir, normalise.TRACKED_REPOS_SQL)
     )
+
+
+def test_edge_space_matches_python_strip(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    near_misses = ["\u200b", "\u2060", "\ufeff", "x", "-", "_"]
+    lists = []
+    for i, ch in enumerate(spaces + near_misses):
+        # Made-up lists padding entries with one character each.
+        lists.append((i, f"{ch}a/{i}{ch},{ch}{ch},b{ch}c/{i}"))
+    df = spark.createDataFrame(
+        [(i, t, _dt.datetime(2026, 1, 1)) for i, t in lists], normalise.TRACKED_LISTS_SCHEMA
+    )
+    assert rows(tracked.tracked_entries(df).collect()) == rows(parsed_in_python(lists))
