@@ -3,29 +3,34 @@
 Landings are read as a file stream with a declared schema.  Each micro-batch:
 
 1. appends its landings to a landing log, partitioned by a hash bucket of the
-   repository, into a folder named after the batch id;
+   repository;
 2. recomputes the raw issue rows and quarantine of every repository the batch
    touched, from all of that repository's landings, with the same operator as
    the batch job (:func:`issuelens.operators.landings.issue_snapshot`);
-3. writes those rows as the batch's contribution, then records which batch
-   holds each touched repository's current rows.
-
-The published table is every repository's latest contribution.  A replayed
-batch rewrites the same folders with the same content, and the stream's
-checkpoint records the files already processed, so a stop and restart
-neither loses nor repeats rows.  Work per batch grows with the repositories
-the batch touches, not with the table.
+3. writes those rows as the batch's contribution and the list of repositories
+   it now owns, then commits the attempt with one manifest record.
+
+Every write goes to a fresh ``run=<attempt>`` folder and nothing is
+overwritten or deleted.  Readers use, per batch, its newest committed
+attempt, so a batch interrupted before its commit is never read, and a batch
+replayed after a restart commits a new attempt with the same content.  The
+stream's checkpoint records the files already processed, so a stop and
+restart neither loses nor repeats rows.  The published table is every
+repository's rows from the latest batch that touched it.  Work per batch
+grows with the repositories the batch touches, not with the table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from issuelens.operators import landings
+from issuelens.sources.snapshots import commit, records, write_table
 
 BUCKETS = 64
 LOG = "landing_log"
@@ -43,8 +48,13 @@ def bucket_of(repo) -> F.Column:
     return F.pmod(F.xxhash64(repo), F.lit(BUCKETS)).cast("int")
 
 
-def _folder(root: str, part: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{part}/batch_id={batch_id}"
+def attempt_id(batch_id: int) -> str:
+    """Id of one attempt at a batch; ids of later batches sort after earlier ones."""
+    return f"b{batch_id:012d}-a{uuid.uuid4().hex[:12]}"
+
+
+def _batch_of(run: str) -> int:
+    return int(run[1:].split("-", 1)[0])
 
 
 def _status(spark: SparkSession, path: str) -> tuple[bool, bool]:
@@ -57,8 +67,24 @@ def _status(spark: SparkSession, path: str) -> tuple[bool, bool]:
     return True, fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return _status(spark, path)[0]
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """Each batch's newest committed attempt, from the manifest (one small record per batch)."""
+    newest: dict[int, tuple[str, str]] = {}
+    for r in records(spark, root):
+        key = (r["published_at"], r["run_id"])
+        batch = _batch_of(r["run_id"])
+        if batch not in newest or key > newest[batch]:
+            newest[batch] = key
+    return sorted(run for _, run in newest.values())
+
+
+def _runs(spark: SparkSession, runs: list[str]) -> DataFrame:
+    return spark.createDataFrame([(r,) for r in runs], "run string")
+
+
+def _read(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
+    base = f"{root.rstrip('/')}/{part}"
+    return spark.read.schema(f"{schema}, run string").option("basePath", base).parquet(base)
 
 
 def process_batch(
@@ -70,61 +96,58 @@ def process_batch(
     stamp: str = landings.LOAD_STAMP,
 ) -> None:
     """Fold one micro-batch of landings into the published raw issue table."""
-    (
-        batch.withColumn("bucket", bucket_of(F.col("repo")))
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(_folder(root, LOG, batch_id))
-    )
-    written = spark.read.parquet(_folder(root, LOG, batch_id))
-    touched = written.select("repo", "bucket").distinct()
+    run = attempt_id(batch_id)
+    log_path = f"{root.rstrip('/')}/{LOG}/run={run}"
+    batch.withColumn("bucket", bucket_of(F.col("repo"))).write.mode("errorifexists").partitionBy(
+        "bucket"
+    ).parquet(log_path)
+    touched = spark.read.parquet(log_path).select("repo", "bucket").distinct()
     # At most BUCKETS values: used as a partition filter on the log.
     buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-    if not buckets:
-        return
+    earlier = [r for r in committed_runs(spark, root) if _batch_of(r) != batch_id]
     history = (
-        spark.read.schema(landings.ISSUE_PAGES_SCHEMA + ", batch_id bigint, bucket int")
-        .option("basePath", f"{root.rstrip('/')}/{LOG}")
-        .parquet(f"{root.rstrip('/')}/{LOG}")
+        _read(spark, root, LOG, landings.ISSUE_PAGES_SCHEMA + ", bucket int")
         .where(F.col("bucket").isin(buckets))
+        .join(F.broadcast(_runs(spark, earlier + [run])), "run", "left_semi")
         .join(touched.select("repo"), "repo", "left_semi")
-        .drop("batch_id", "bucket")
+        .drop("run", "bucket")
     )
     issues, bad = landings.issue_snapshot(history, max_pages, stamp)
-    issues.write.mode("overwrite").parquet(_folder(root, CONTRIB, batch_id))
-    bad.write.mode("overwrite").parquet(_folder(root, QUARANTINE, batch_id))
-    touched.select("repo").coalesce(1).write.mode("overwrite").parquet(
-        _folder(root, OWNERS, batch_id)
+    outputs = {CONTRIB: issues, QUARANTINE: bad, OWNERS: touched.select("repo").coalesce(1)}
+    counts = {part: write_table(root, part, df, run) for part, df in outputs.items()}
+    commit(spark, root, run, counts)
+
+
+def _owners(spark: SparkSession, root: str, runs: list[str]) -> DataFrame:
+    """``(repo, run)``: the latest committed batch that touched each repository."""
+    return (
+        _read(spark, root, OWNERS, "repo string")
+        .join(F.broadcast(_runs(spark, runs)), "run", "left_semi")
+        .groupBy("repo")
+        .agg(F.max("run").alias("run"))
     )
 
 
 def published_issues(spark: SparkSession, root: str) -> DataFrame:
     """The current raw issue table: each repository's rows from its latest batch."""
-    base = root.rstrip("/")
-    if not _exists(spark, f"{base}/{OWNERS}"):
+    runs = committed_runs(spark, root)
+    if not runs:
         return spark.createDataFrame([], RAW_ISSUE_SCHEMA)
-    owners = (
-        spark.read.parquet(f"{base}/{OWNERS}")
-        .groupBy("repo")
-        .agg(F.max("batch_id").alias("batch_id"))
-    )
-    contributions = spark.read.parquet(f"{base}/{CONTRIB}")
-    return contributions.join(owners, ["repo", "batch_id"], "left_semi").select(
-        *landings.ISSUE_COLUMNS
+    return (
+        _read(spark, root, CONTRIB, RAW_ISSUE_SCHEMA)
+        .join(_owners(spark, root, runs), ["repo", "run"], "left_semi")
+        .select(*landings.ISSUE_COLUMNS)
     )
 
 
 def published_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Current quarantine records of the stream, one per rejected repository."""
-    base = root.rstrip("/")
-    owners = (
-        spark.read.parquet(f"{base}/{OWNERS}")
-        .groupBy("repo")
-        .agg(F.max("batch_id").alias("batch_id"))
-    )
+    runs = committed_runs(spark, root)
+    if not runs:
+        return spark.createDataFrame([], landings.QUARANTINE_SCHEMA)
     return (
-        spark.read.parquet(f"{base}/{QUARANTINE}")
-        .join(owners, ["repo", "batch_id"], "left_semi")
+        _read(spark, root, QUARANTINE, landings.QUARANTINE_SCHEMA)
+        .join(_owners(spark, root, runs), ["repo", "run"], "left_semi")
         .select("source", "repo", "run_id", "page", "reason")
     )
 

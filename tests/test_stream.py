@@ -71,3 +71,19 @@ def test_replayed_batch_is_idempotent(spark):
     issue_pages.process_batch(spark, root, df, 0)
     want, _ = landings.issue_snapshot(df)
     assert rows(issue_pages.published_issues(spark, root).collect()) == rows(want.collect())
+
+
+def test_uncommitted_attempt_is_ignored(spark):
+    from issuelens.sources.snapshots import write_table
+
+    pages = made_up_pages()
+    root = tempfile.mkdtemp(prefix="stream-partial-")
+    df = spark.createDataFrame(pages, landings.ISSUE_PAGES_SCHEMA)
+    issue_pages.process_batch(spark, root, df, 0)
+    want = rows(issue_pages.published_issues(spark, root).collect())
+    # A later attempt that wrote its rows but stopped before committing.
+    stray, _ = landings.issue_snapshot(df.where("repo = 'a/a'"))
+    run = issue_pages.attempt_id(1)
+    write_table(root, issue_pages.CONTRIB, stray.limit(1), run)
+    write_table(root, issue_pages.OWNERS, spark.createDataFrame([("a/a",)], "repo string"), run)
+    assert rows(issue_pages.published_issues(spark, root).collect()) == want
