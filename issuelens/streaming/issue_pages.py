@@ -3,10 +3,12 @@
 Landings are read as a file stream with a declared schema.  Each micro-batch:
 
 1. appends its landings to a landing log, partitioned by a hash bucket of the
-   repository;
+   repository, and records each run's first landing in a small run index;
 2. recomputes the raw issue rows and quarantine of every repository the batch
-   touched, from all of that repository's landings, with the same operator as
-   the batch job (:func:`issuelens.operators.landings.issue_snapshot`);
+   touched, from the landings of its current run, with the same operator as
+   the batch job (:func:`issuelens.operators.landings.issue_snapshot`); those
+   landings are kept as the repository's hot rows, so the next batch starts
+   from them instead of the whole log;
 3. writes those rows as the batch's contribution and the list of repositories
    it now owns, then commits the attempt with one manifest record.
 
@@ -37,6 +39,11 @@ LOG = "landing_log"
 CONTRIB = "contributions"
 OWNERS = "owners"
 QUARANTINE = "quarantine"
+HOT = "hot"
+PLAN = "plan"
+RUN_INDEX = "run_index"
+RUN_INDEX_SCHEMA = "repo string, run_id bigint, first_fetch timestamp, first_batch bigint"
+OWNERS_SCHEMA = "repo string, hot_run_id bigint"
 RAW_ISSUE_SCHEMA = (
     "id bigint, repo string, number bigint, title string, state string, author_login string, "
     "created_at string, closed_at string, labels array<string>, comments bigint, loaded_at string"
@@ -87,6 +94,15 @@ def _read(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, run string").option("basePath", base).parquet(base)
 
 
+def _read_attempts(spark: SparkSession, root: str, part: str, schema: str, runs: list[str]):
+    """Rows of ``part`` written by the given attempts, read from their folders only."""
+    base = f"{root.rstrip('/')}/{part}"
+    paths = [f"{base}/run={r}" for r in runs]
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, run string")
+    return spark.read.schema(f"{schema}, run string").option("basePath", base).parquet(*paths)
+
+
 def process_batch(
     spark: SparkSession,
     root: str,
@@ -95,26 +111,105 @@ def process_batch(
     max_pages: int = landings.MAX_PAGES,
     stamp: str = landings.LOAD_STAMP,
 ) -> None:
-    """Fold one micro-batch of landings into the published raw issue table."""
+    """Fold one micro-batch of landings into the published raw issue table.
+
+    Only the current run's pages up to ``max_pages`` decide a repository's
+    rows, so each repository keeps them as its hot rows.  A touched
+    repository is recomputed from its hot rows and the batch's landings when
+    its current run is the one it already had or starts in this batch; only a
+    run that started in an earlier batch and becomes current now is read back
+    from the landing log, from the log buckets of those repositories alone.
+    """
     run = attempt_id(batch_id)
-    log_path = f"{root.rstrip('/')}/{LOG}/run={run}"
+    base = root.rstrip("/")
+    read_part = F.col("page").between(1, max_pages) & (F.col("status") == landings.OK)
+    log_schema = landings.ISSUE_PAGES_SCHEMA + ", bucket int"
     batch.withColumn("bucket", bucket_of(F.col("repo"))).write.mode("errorifexists").partitionBy(
         "bucket"
-    ).parquet(log_path)
-    touched = spark.read.parquet(log_path).select("repo", "bucket").distinct()
-    # At most BUCKETS values: used as a partition filter on the log.
-    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    ).parquet(f"{base}/{LOG}/run={run}")
+    logged = spark.read.schema(log_schema).parquet(f"{base}/{LOG}/run={run}")
+    touched = logged.select("repo").distinct()
     earlier = [r for r in committed_runs(spark, root) if _batch_of(r) != batch_id]
-    history = (
-        _read(spark, root, LOG, landings.ISSUE_PAGES_SCHEMA + ", bucket int")
-        .where(F.col("bucket").isin(buckets))
-        .join(F.broadcast(_runs(spark, earlier + [run])), "run", "left_semi")
-        .join(touched.select("repo"), "repo", "left_semi")
-        .drop("run", "bucket")
+    readable = earlier + [run]
+
+    # Runs seen in this batch: first landing and first batch, for the current-run rule.
+    batch_runs = logged.groupBy("repo", "run_id").agg(F.min("fetched_at").alias("first_fetch"))
+    counts = {
+        RUN_INDEX: write_table(
+            root, RUN_INDEX, batch_runs.withColumn("first_batch", F.lit(batch_id).cast("bigint")), run
+        )
+    }
+    index = (
+        _read_attempts(spark, root, RUN_INDEX, RUN_INDEX_SCHEMA, readable)
+        .join(touched, "repo", "left_semi")
+        .groupBy("repo", "run_id")
+        .agg(F.min("first_fetch").alias("first_fetch"), F.min("first_batch").alias("first_batch"))
+    )
+    current = index.groupBy("repo").agg(
+        F.max_by(F.struct("run_id", "first_batch"), F.struct("first_fetch", "run_id")).alias("c")
+    ).select("repo", "c.run_id", "c.first_batch")
+    previous = (
+        _read_attempts(spark, root, OWNERS, OWNERS_SCHEMA, earlier)
+        .join(touched, "repo", "left_semi")
+        .groupBy("repo")
+        .agg(F.max_by("hot_run_id", "run").alias("hot_run_id"), F.max("run").alias("hot_attempt"))
+    )
+    source = (
+        F.when(F.col("first_batch") == batch_id, F.lit("batch"))
+        .when(F.col("hot_run_id") == F.col("run_id"), F.lit("hot"))
+        .otherwise(F.lit("log"))
+    )
+    counts[PLAN] = write_table(
+        root, PLAN, current.join(previous, "repo", "left").withColumn("source", source), run
+    )
+    plan = spark.read.parquet(f"{base}/{PLAN}/run={run}")
+
+    def keys(kind: str) -> DataFrame:
+        return plan.where(F.col("source") == kind).select("repo", "run_id")
+
+    from_batch = logged.where(read_part).join(
+        plan.where(F.col("source") != "log").select("repo", "run_id"), ["repo", "run_id"], "left_semi"
+    )
+    # Attempts holding the hot rows to carry forward: usually just the previous batch.
+    hot_attempts = [
+        r["hot_attempt"] for r in plan.where(F.col("source") == "hot").select("hot_attempt").distinct().collect()
+    ]
+    from_hot = _read_attempts(spark, root, HOT, landings.ISSUE_PAGES_SCHEMA, hot_attempts).join(
+        keys("hot"), ["repo", "run_id"], "left_semi"
+    )
+    # At most BUCKETS values: the log buckets of repositories whose run is read back.
+    log_buckets = [
+        r["b"]
+        for r in plan.where(F.col("source") == "log").select(bucket_of(F.col("repo")).alias("b")).distinct().collect()
+    ]
+    if log_buckets:
+        from_log = (
+            _read(spark, root, LOG, log_schema)
+            .where(F.col("bucket").isin(log_buckets))
+            .join(F.broadcast(_runs(spark, readable)), "run", "left_semi")
+            .where(read_part)
+            .join(keys("log"), ["repo", "run_id"], "left_semi")
+        )
+    else:
+        from_log = spark.createDataFrame([], landings.ISSUE_PAGES_SCHEMA)
+    columns = [c.split()[0] for c in landings.ISSUE_PAGES_SCHEMA.split(", ")]
+    hot = (
+        from_batch.select(*columns)
+        .unionByName(from_hot.select(*columns))
+        .unionByName(from_log.select(*columns))
+    )
+    counts[HOT] = write_table(root, HOT, hot, run)
+    issues, bad = landings.issue_snapshot(
+        spark.read.schema(landings.ISSUE_PAGES_SCHEMA).parquet(f"{base}/{HOT}/run={run}"),
+        max_pages,
+        stamp,
     )
-    issues, bad = landings.issue_snapshot(history, max_pages, stamp)
-    outputs = {CONTRIB: issues, QUARANTINE: bad, OWNERS: touched.select("repo").coalesce(1)}
-    counts = {part: write_table(root, part, df, run) for part, df in outputs.items()}
+    outputs = {
+        CONTRIB: issues,
+        QUARANTINE: bad,
+        OWNERS: plan.select("repo", F.col("run_id").alias("hot_run_id")),
+    }
+    counts.update({part: write_table(root, part, df, run) for part, df in outputs.items()})
     commit(spark, root, run, counts)
 
 

@@ -87,3 +87,26 @@ def test_uncommitted_attempt_is_ignored(spark):
     write_table(root, issue_pages.CONTRIB, stray.limit(1), run)
     write_table(root, issue_pages.OWNERS, spark.createDataFrame([("a/a",)], "repo string"), run)
     assert rows(issue_pages.published_issues(spark, root).collect()) == want
+
+
+def test_run_that_becomes_current_later_is_read_back(spark):
+    from test_ingest import body, issue, t
+
+    # Made-up landings of one repository, arriving in three batches.
+    r1_late = (1, "x/x", 1, t(100), 200, body(issue(1)))
+    r2 = (2, "x/x", 2, t(50), 200, body(issue(2)))
+    r2_first = (2, "x/x", 1, t(55), 200, body(issue(3)))
+    r1_early = (1, "x/x", 2, t(10), 200, body(issue(4)))
+    batches = [[r1_late], [r2, r2_first], [r1_early]]
+    root = tempfile.mkdtemp(prefix="stream-reorder-")
+    for i, landed in enumerate(batches):
+        issue_pages.process_batch(
+            spark, root, spark.createDataFrame(landed, landings.ISSUE_PAGES_SCHEMA), i
+        )
+    everything = spark.createDataFrame(
+        [p for b in batches for p in b], landings.ISSUE_PAGES_SCHEMA
+    )
+    want, _ = landings.issue_snapshot(everything)
+    assert rows(issue_pages.published_issues(spark, root).collect()) == rows(want.collect())
+    sources = {r["source"] for r in spark.read.parquet(os.path.join(root, "plan")).collect()}
+    assert sources == {"batch", "hot", "log"}
