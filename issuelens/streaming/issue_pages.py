@@ -133,12 +133,11 @@ def process_batch(
     readable = earlier + [run]
 
     # Runs seen in this batch: first landing and first batch, for the current-run rule.
-    batch_runs = logged.groupBy("repo", "run_id").agg(F.min("fetched_at").alias("first_fetch"))
-    counts = {
-        RUN_INDEX: write_table(
-            root, RUN_INDEX, batch_runs.withColumn("first_batch", F.lit(batch_id).cast("bigint")), run
-        )
-    }
+    batch_runs = logged.groupBy("repo", "run_id").agg(
+        F.min("fetched_at").alias("first_fetch"),
+        F.lit(batch_id).cast("bigint").alias("first_batch"),
+    )
+    counts = {RUN_INDEX: write_table(root, RUN_INDEX, batch_runs, run)}
     index = (
         _read_attempts(spark, root, RUN_INDEX, RUN_INDEX_SCHEMA, readable)
         .join(touched, "repo", "left_semi")
@@ -167,21 +166,17 @@ def process_batch(
     def keys(kind: str) -> DataFrame:
         return plan.where(F.col("source") == kind).select("repo", "run_id")
 
-    from_batch = logged.where(read_part).join(
-        plan.where(F.col("source") != "log").select("repo", "run_id"), ["repo", "run_id"], "left_semi"
-    )
+    not_from_log = plan.where(F.col("source") != "log").select("repo", "run_id")
+    from_batch = logged.where(read_part).join(not_from_log, ["repo", "run_id"], "left_semi")
     # Attempts holding the hot rows to carry forward: usually just the previous batch.
-    hot_attempts = [
-        r["hot_attempt"] for r in plan.where(F.col("source") == "hot").select("hot_attempt").distinct().collect()
-    ]
+    carried = plan.where(F.col("source") == "hot").select("hot_attempt").distinct()
+    hot_attempts = [r["hot_attempt"] for r in carried.collect()]
     from_hot = _read_attempts(spark, root, HOT, landings.ISSUE_PAGES_SCHEMA, hot_attempts).join(
         keys("hot"), ["repo", "run_id"], "left_semi"
     )
     # At most BUCKETS values: the log buckets of repositories whose run is read back.
-    log_buckets = [
-        r["b"]
-        for r in plan.where(F.col("source") == "log").select(bucket_of(F.col("repo")).alias("b")).distinct().collect()
-    ]
+    read_back = plan.where(F.col("source") == "log").select(bucket_of(F.col("repo")).alias("b"))
+    log_buckets = [r["b"] for r in read_back.distinct().collect()]
     if log_buckets:
         from_log = (
             _read(spark, root, LOG, log_schema)
