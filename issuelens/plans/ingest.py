@@ -19,7 +19,7 @@ from issuelens.plans.quality import run_checks
 from issuelens.plans.summary import AS_OF
 from issuelens.session import store_root, use_utc
 from issuelens.sources import tracker_api
-from issuelens.sources.snapshots import commit, new_run_id, read_published, write_table
+from issuelens.sources.snapshots import commit, new_run_id, read_published, run_path, write_table
 from issuelens.sources.tables import read_declared, table_path
 
 log = logging.getLogger(__name__)
@@ -125,34 +125,39 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_issues.unionByName(bad_repos)
 
 
-def _publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Write every table of one load, then publish them together; returns rows written."""
+def _publish(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame]
+) -> tuple[str, dict[str, int]]:
+    """Write every table of one load, then publish them together; returns the run and rows written."""
     run_id = new_run_id()
     counts = {name: write_table(root, name, df, run_id) for name, df in tables.items()}
     commit(spark, root, run_id, counts)
     for name, n in counts.items():
         log.info("published %s: %d rows (run %s)", name, n, run_id)
-    return counts
+    return run_id, counts
 
 
 def issue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the raw issue snapshot and its quarantine; return the snapshot."""
     issues, bad = landings.issue_snapshot(issue_pages(spark, data_dir))
     root = f"{landed_root(spark, data_dir)}/issue_ingest"
-    _publish(spark, root, {ISSUES_TABLE: issues, QUARANTINE_TABLE: bad})
-    return read_published(spark, root, ISSUES_TABLE)
+    run_id, _ = _publish(spark, root, {ISSUES_TABLE: issues, QUARANTINE_TABLE: bad})
+    return spark.read.parquet(run_path(root, ISSUES_TABLE, run_id))
 
 
 def repo_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the raw repository snapshot and its quarantine; return the snapshot."""
     repos, bad = landings.repo_snapshot(repo_bodies(spark, data_dir))
     root = f"{landed_root(spark, data_dir)}/repo_ingest"
-    _publish(spark, root, {REPOS_TABLE: repos, QUARANTINE_TABLE: bad})
-    return read_published(spark, root, REPOS_TABLE)
+    run_id, _ = _publish(spark, root, {REPOS_TABLE: repos, QUARANTINE_TABLE: bad})
+    return spark.read.parquet(run_path(root, REPOS_TABLE, run_id))
 
 
-def refresh_raw(spark: SparkSession, data_dir: str, root: str) -> dict[str, int]:
-    """Load both raw tables and their quarantine in one run and publish them as one unit."""
+def refresh_raw(spark: SparkSession, data_dir: str, root: str) -> tuple[str, dict[str, int]]:
+    """Load both raw tables and their quarantine in one run and publish them as one unit.
+
+    Returns the run id and the rows written per table.
+    """
     issues, bad_issues = landings.issue_snapshot(issue_pages(spark, data_dir))
     repos, bad_repos = landings.repo_snapshot(repo_bodies(spark, data_dir))
     return _publish(
@@ -168,7 +173,7 @@ def refresh_raw(spark: SparkSession, data_dir: str, root: str) -> dict[str, int]
 
 def raw_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both raw tables together by full replacement; rows written per table."""
-    counts = refresh_raw(spark, data_dir, f"{landed_root(spark, data_dir)}/raw")
+    _, counts = refresh_raw(spark, data_dir, f"{landed_root(spark, data_dir)}/raw")
     return spark.createDataFrame(
         [(name, counts[name]) for name in (ISSUES_TABLE, REPOS_TABLE)], COUNTS_SCHEMA
     )
@@ -182,11 +187,13 @@ def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the new summary as saved.
     """
     root = f"{landed_root(spark, data_dir)}/refresh"
-    refresh_raw(spark, data_dir, root)
-    raw = read_published(spark, root, ISSUES_TABLE)
+    raw_run, _ = refresh_raw(spark, data_dir, root)
+    raw = spark.read.parquet(run_path(root, ISSUES_TABLE, raw_run))
     staged = staging.stage_issues(raw, AS_OF)
-    _publish(spark, root, {"repo_issue_summary": summary.repo_issue_summary(staged, k=5)})
-    saved = read_published(spark, root, "repo_issue_summary")
+    run_id, _ = _publish(
+        spark, root, {"repo_issue_summary": summary.repo_issue_summary(staged, k=5)}
+    )
+    saved = spark.read.parquet(run_path(root, "repo_issue_summary", run_id))
     run_checks(spark, root, staged, saved)
     return saved
 

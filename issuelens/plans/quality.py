@@ -62,7 +62,7 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = new_run_id()
     n = write_table(root, SUMMARY_TABLE, summary.repo_issue_summary(staged, k=5), run_id)
     commit(spark, root, run_id, {SUMMARY_TABLE: n})
-    saved = read_published(spark, root, SUMMARY_TABLE)
+    saved = spark.read.parquet(run_path(root, SUMMARY_TABLE, run_id))
     run_checks(spark, root, staged, saved)
     return saved
 
@@ -113,7 +113,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = new_run_id()
     n = write_table(root, CHECKED_SUMMARY, summary.repo_issue_summary(staged, k=5), run_id)
     commit(spark, root, run_id, {CHECKED_SUMMARY: n})
-    return run_checks(spark, root, staged, read_published(spark, root, CHECKED_SUMMARY))
+    checked = spark.read.parquet(run_path(root, CHECKED_SUMMARY, run_id))
+    return run_checks(spark, root, staged, checked)
 
 
 # DuckDB statements of the same results over a view named issue_rows (and repo_rows).

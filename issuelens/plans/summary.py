@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from issuelens.operators import staging, summary
-from issuelens.session import shared_dir, use_utc
+from issuelens.session import store_root, use_utc
 from issuelens.sources.snapshots import save_table
 from issuelens.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def author_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository summary, saved as a table and read back."""
     built = summary.repo_issue_summary(staged_issues(spark, data_dir), k=5)
-    return save_table(spark, f"{shared_dir(spark)}/tables", "repo_issue_summary", built)
+    return save_table(spark, f"{store_root(spark, data_dir)}/tables", "repo_issue_summary", built)
 
 
 # DuckDB statements stating the same results over a view named issue_rows.

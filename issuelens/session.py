@@ -17,23 +17,27 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for written tables and checkpoints, shared by all executors.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session with
-    no such setting (a test or a laptop run) gets a fresh folder of its own.
+    It is the cluster's ``spark.checkpoint.dir`` itself, not the folder Spark
+    makes inside it for each application, so tables and stream progress
+    written by one application are found by the next.  A checkpoint folder
+    set in code stands for its parent in the same way.  Only a local session
+    with neither (a test or a laptop run) gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if found:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(found)
-        return found.rstrip("/")
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    in_use = sc.getCheckpointDir()
+    if in_use:
+        return in_use.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    local = tempfile.mkdtemp(prefix="issuelens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="issuelens-"))
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def store_root(spark: SparkSession, data_dir: str) -> str:

@@ -141,6 +141,6 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def save_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Publish one table and return it as read back from storage."""
-    publish(spark, root, {name: df})
-    return read_published(spark, root, name)
+    """Publish one table and return the run just written, as read back from storage."""
+    run_id, _ = publish(spark, root, {name: df})
+    return spark.read.parquet(run_path(root, name, run_id))

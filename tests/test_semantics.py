@@ -176,7 +176,7 @@ def test_plans_stay_in_the_jvm_and_limit_top_k(spark, sf001):
 
 def test_refresh_replaces_and_survives_failure(spark, sf001, tmp_path):
     root = str(tmp_path / "raw")
-    first = refresh_raw(spark, sf001, root)
+    _, first = refresh_raw(spark, sf001, root)
     issues_before = rows(read_published(spark, root, ISSUES_TABLE).collect())
     assert first[ISSUES_TABLE] == len(issues_before)
     # A smaller second load replaces the first.
@@ -188,7 +188,7 @@ def test_refresh_replaces_and_survives_failure(spark, sf001, tmp_path):
     spark.read.parquet(os.path.join(sf001, "repo_bodies.parquet")).limit(3).write.parquet(
         os.path.join(small, "repo_bodies.parquet")
     )
-    second = refresh_raw(spark, small, root)
+    _, second = refresh_raw(spark, small, root)
     after = read_published(spark, root, ISSUES_TABLE).collect()
     assert len(after) == second[ISSUES_TABLE] < first[ISSUES_TABLE]
     assert {r["repo"] for r in after} <= {one_repo}
