@@ -7,8 +7,17 @@ appears whole or not at all.  Readers take the newest published run of a
 table, so a load that fails halfway leaves the previous snapshot readable,
 and tables published together switch together.  Manifest files are a few
 hundred bytes of bookkeeping and are read and written through the cluster's
-file system API rather than as Spark jobs.  Nothing is ever deleted here:
-old runs stay until an operator prunes them.
+file system API rather than as Spark jobs.
+
+Every ``COMPACT_EVERY`` publishes a compacted file
+(``compact-<files covered>-<run>.json``) gathers the records read so far
+together with the names of the manifest files they came from.  Readers read
+the compacted file covering the most files and then only
+the manifest files it does not name, so a read opens a bounded number of
+files however many loads (or stream batches) have published.  Naming the
+covered files, rather than a cut-off run id, keeps this exact when loads
+commit out of order.  Nothing is ever deleted here: old runs and manifest
+files stay until an operator prunes them.
 """
 
 from __future__ import annotations
@@ -21,6 +30,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_published"
+COMPACTED = "compact-"
+# Uncovered manifest files that trigger writing a new compacted file.
+COMPACT_EVERY = 32
 MANIFEST_SCHEMA = "run_id string, table_name string, row_count long, published_at timestamp"
 
 
@@ -59,18 +71,60 @@ def commit(spark: SparkSession, root: str, run_id: str, counts: dict[str, int])
         + "\n"
         for name, n in counts.items()
     )
+    _write_whole(spark, root, f"{run_id}.json", text)
+    covered, found, uncovered = _scan(spark, root)
+    if len(uncovered) >= COMPACT_EVERY:
+        covers = sorted(covered | set(uncovered))
+        body = {"covers": covers, "records": found}
+        _write_whole(spark, root, f"{COMPACTED}{len(covers):012d}-{run_id}.json", json.dumps(body))
+
+
+def _write_whole(spark: SparkSession, root: str, name: str, text: str) -> None:
+    """Write one manifest folder file under a hidden name and rename it into place."""
     jvm = spark.sparkContext._jvm
     fs, folder = _file_system(spark, f"{root.rstrip('/')}/{MANIFEST}")
     fs.mkdirs(folder)
-    hidden = jvm.org.apache.hadoop.fs.Path(folder, f".{run_id}.json.tmp")
-    final = jvm.org.apache.hadoop.fs.Path(folder, f"{run_id}.json")
+    hidden = jvm.org.apache.hadoop.fs.Path(folder, f".{name}.tmp")
+    final = jvm.org.apache.hadoop.fs.Path(folder, name)
     out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
     if not fs.rename(hidden, final):
-        raise OSError(f"could not publish run {run_id} under {root}")
+        raise OSError(f"could not write {name} under {root}/{MANIFEST}")
+
+
+def _read_text(spark: SparkSession, fs, path) -> str:
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _scan(spark: SparkSession, root: str) -> tuple[set[str], list[dict], list[str]]:
+    """(manifest files covered by the newest compacted file, every record, uncovered files)."""
+    fs, folder = _file_system(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    if not fs.exists(folder):
+        return set(), [], []
+    manifests, compacted = {}, {}
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(".") or not name.endswith(".json"):
+            continue
+        (compacted if name.startswith(COMPACTED) else manifests)[name] = status.getPath()
+    covered: set[str] = set()
+    found: list[dict] = []
+    if compacted:
+        body = json.loads(_read_text(spark, fs, compacted[max(compacted)]))
+        covered = set(body["covers"])
+        found = list(body["records"])
+    uncovered = sorted(name for name in manifests if name not in covered)
+    for name in uncovered:
+        text = _read_text(spark, fs, manifests[name])
+        found += [json.loads(line) for line in text.splitlines() if line.strip()]
+    return covered, found, uncovered
 
 
 def publish(
@@ -91,21 +145,7 @@ def publish(
 
 def records(spark: SparkSession, root: str) -> list[dict]:
     """Every publish record under ``root``, read from the manifest files."""
-    fs, folder = _file_system(spark, f"{root.rstrip('/')}/{MANIFEST}")
-    if not fs.exists(folder):
-        return []
-    found = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith(".") or not name.endswith(".json"):
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        found += [json.loads(line) for line in text.splitlines() if line.strip()]
-    return found
+    return _scan(spark, root)[1]
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
