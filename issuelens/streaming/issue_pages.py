@@ -12,6 +12,11 @@ Landings are read as a file stream with a declared schema.  Each micro-batch:
 3. writes those rows as the batch's contribution and the list of repositories
    it now owns, then commits the attempt with one manifest record.
 
+Every ``COMPACT_EVERY`` batches, a batch also writes the run index and the
+owner map folded to one row per run and per repository.  Later batches and
+readers take the newest committed fold plus the attempts of the batches after
+it, so the folders a batch reads stay bounded however long the stream runs.
+
 Every write goes to a fresh ``run=<attempt>`` folder and nothing is
 overwritten or deleted.  Readers use, per batch, its newest committed
 attempt, so a batch interrupted before its commit is never read, and a batch
@@ -42,8 +47,13 @@ QUARANTINE = "quarantine"
 HOT = "hot"
 PLAN = "plan"
 RUN_INDEX = "run_index"
+INDEX_FOLD = "run_index_folded"
+OWNERS_FOLD = "owners_folded"
+# Batches between folds of the run index and the owner map.
+COMPACT_EVERY = 32
 RUN_INDEX_SCHEMA = "repo string, run_id bigint, first_fetch timestamp, first_batch bigint"
 OWNERS_SCHEMA = "repo string, hot_run_id bigint"
+OWNERS_FOLD_SCHEMA = "repo string, hot_run_id bigint, owner string"
 RAW_ISSUE_SCHEMA = (
     "id bigint, repo string, number bigint, title string, state string, author_login string, "
     "created_at string, closed_at string, labels array<string>, comments bigint, loaded_at string"
@@ -74,10 +84,10 @@ def _status(spark: SparkSession, path: str) -> tuple[bool, bool]:
     return True, fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def committed_runs(spark: SparkSession, root: str) -> list[str]:
+def committed_runs(spark: SparkSession, root: str, found: list[dict] | None = None) -> list[str]:
     """Each batch's newest committed attempt, from the manifest (one small record per batch)."""
     newest: dict[int, tuple[str, str]] = {}
-    for r in records(spark, root):
+    for r in records(spark, root) if found is None else found:
         key = (r["published_at"], r["run_id"])
         batch = _batch_of(r["run_id"])
         if batch not in newest or key > newest[batch]:
@@ -103,6 +113,50 @@ def _read_attempts(spark: SparkSession, root: str, part: str, schema: str, runs:
     return spark.read.schema(f"{schema}, run string").option("basePath", base).parquet(*paths)
 
 
+def _after_fold(found: list[dict], fold: str, runs: list[str]) -> tuple[str | None, list[str]]:
+    """The newest of ``runs`` that wrote ``fold``, and the runs of later batches."""
+    wanted = set(runs)
+    made = [r["run_id"] for r in found if r["table_name"] == fold and r["run_id"] in wanted]
+    if not made:
+        return None, list(runs)
+    newest = max(made)
+    return newest, [r for r in runs if _batch_of(r) > _batch_of(newest)]
+
+
+def _index_rows(spark: SparkSession, root: str, found: list[dict], runs: list[str]) -> DataFrame:
+    """Run index rows of the given attempts: the newest fold among them plus later attempts."""
+    fold, later = _after_fold(found, INDEX_FOLD, runs)
+    rows = _read_attempts(spark, root, RUN_INDEX, RUN_INDEX_SCHEMA, later).drop("run")
+    if fold is not None:
+        path = f"{root.rstrip('/')}/{INDEX_FOLD}/run={fold}"
+        rows = rows.unionByName(spark.read.schema(RUN_INDEX_SCHEMA).parquet(path))
+    return rows
+
+
+def _owner_rows(spark: SparkSession, root: str, found: list[dict], runs: list[str]) -> DataFrame:
+    """``(repo, hot_run_id, owner)`` of the given attempts, through the newest fold among them."""
+    fold, later = _after_fold(found, OWNERS_FOLD, runs)
+    rows = _read_attempts(spark, root, OWNERS, OWNERS_SCHEMA, later).withColumnRenamed(
+        "run", "owner"
+    )
+    if fold is not None:
+        path = f"{root.rstrip('/')}/{OWNERS_FOLD}/run={fold}"
+        rows = rows.unionByName(spark.read.schema(OWNERS_FOLD_SCHEMA).parquet(path))
+    return rows
+
+
+def _folded_index(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("repo", "run_id").agg(
+        F.min("first_fetch").alias("first_fetch"), F.min("first_batch").alias("first_batch")
+    )
+
+
+def _folded_owners(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("repo").agg(
+        F.max_by("hot_run_id", "owner").alias("hot_run_id"), F.max("owner").alias("owner")
+    )
+
+
 def process_batch(
     spark: SparkSession,
     root: str,
@@ -110,6 +164,7 @@ def process_batch(
     batch_id: int,
     max_pages: int = landings.MAX_PAGES,
     stamp: str = landings.LOAD_STAMP,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Fold one micro-batch of landings into the published raw issue table.
 
@@ -129,7 +184,8 @@ def process_batch(
     ).parquet(f"{base}/{LOG}/run={run}")
     logged = spark.read.schema(log_schema).parquet(f"{base}/{LOG}/run={run}")
     touched = logged.select("repo").distinct()
-    earlier = [r for r in committed_runs(spark, root) if _batch_of(r) != batch_id]
+    found = records(spark, root)
+    earlier = [r for r in committed_runs(spark, root, found) if _batch_of(r) != batch_id]
     readable = earlier + [run]
 
     # Runs seen in this batch: first landing and first batch, for the current-run rule.
@@ -138,21 +194,15 @@ def process_batch(
         F.lit(batch_id).cast("bigint").alias("first_batch"),
     )
     counts = {RUN_INDEX: write_table(root, RUN_INDEX, batch_runs, run)}
-    index = (
-        _read_attempts(spark, root, RUN_INDEX, RUN_INDEX_SCHEMA, readable)
-        .join(touched, "repo", "left_semi")
-        .groupBy("repo", "run_id")
-        .agg(F.min("first_fetch").alias("first_fetch"), F.min("first_batch").alias("first_batch"))
+    index = _folded_index(
+        _index_rows(spark, root, found, readable).join(touched, "repo", "left_semi")
     )
     current = index.groupBy("repo").agg(
         F.max_by(F.struct("run_id", "first_batch"), F.struct("first_fetch", "run_id")).alias("c")
     ).select("repo", "c.run_id", "c.first_batch")
-    previous = (
-        _read_attempts(spark, root, OWNERS, OWNERS_SCHEMA, earlier)
-        .join(touched, "repo", "left_semi")
-        .groupBy("repo")
-        .agg(F.max_by("hot_run_id", "run").alias("hot_run_id"), F.max("run").alias("hot_attempt"))
-    )
+    previous = _folded_owners(
+        _owner_rows(spark, root, found, earlier).join(touched, "repo", "left_semi")
+    ).withColumnRenamed("owner", "hot_attempt")
     source = (
         F.when(F.col("first_batch") == batch_id, F.lit("batch"))
         .when(F.col("hot_run_id") == F.col("run_id"), F.lit("hot"))
@@ -205,39 +255,45 @@ def process_batch(
         OWNERS: plan.select("repo", F.col("run_id").alias("hot_run_id")),
     }
     counts.update({part: write_table(root, part, df, run) for part, df in outputs.items()})
+    if (batch_id + 1) % compact_every == 0:
+        counts[INDEX_FOLD] = write_table(
+            root, INDEX_FOLD, _folded_index(_index_rows(spark, root, found, readable)), run
+        )
+        counts[OWNERS_FOLD] = write_table(
+            root, OWNERS_FOLD, _folded_owners(_owner_rows(spark, root, found, readable)), run
+        )
     commit(spark, root, run, counts)
 
 
-def _owners(spark: SparkSession, root: str, runs: list[str]) -> DataFrame:
+def _owners(spark: SparkSession, root: str, found: list[dict], runs: list[str]) -> DataFrame:
     """``(repo, run)``: the latest committed batch that touched each repository."""
     return (
-        _read(spark, root, OWNERS, "repo string")
-        .join(F.broadcast(_runs(spark, runs)), "run", "left_semi")
-        .groupBy("repo")
-        .agg(F.max("run").alias("run"))
+        _owner_rows(spark, root, found, runs).groupBy("repo").agg(F.max("owner").alias("run"))
     )
 
 
 def published_issues(spark: SparkSession, root: str) -> DataFrame:
     """The current raw issue table: each repository's rows from its latest batch."""
-    runs = committed_runs(spark, root)
+    found = records(spark, root)
+    runs = committed_runs(spark, root, found)
     if not runs:
         return spark.createDataFrame([], RAW_ISSUE_SCHEMA)
     return (
         _read(spark, root, CONTRIB, RAW_ISSUE_SCHEMA)
-        .join(_owners(spark, root, runs), ["repo", "run"], "left_semi")
+        .join(_owners(spark, root, found, runs), ["repo", "run"], "left_semi")
         .select(*landings.ISSUE_COLUMNS)
     )
 
 
 def published_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Current quarantine records of the stream, one per rejected repository."""
-    runs = committed_runs(spark, root)
+    found = records(spark, root)
+    runs = committed_runs(spark, root, found)
     if not runs:
         return spark.createDataFrame([], landings.QUARANTINE_SCHEMA)
     return (
         _read(spark, root, QUARANTINE, landings.QUARANTINE_SCHEMA)
-        .join(_owners(spark, root, runs), ["repo", "run"], "left_semi")
+        .join(_owners(spark, root, found, runs), ["repo", "run"], "left_semi")
         .select("source", "repo", "run_id", "page", "reason")
     )
 
@@ -250,6 +306,7 @@ def start(
     available_now: bool = True,
     max_pages: int = landings.MAX_PAGES,
     stamp: str = landings.LOAD_STAMP,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the ingest stream over landed Parquet files under ``source``.
 
@@ -269,7 +326,9 @@ def start(
         source = parent
     stream = reader.parquet(source)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(spark, root, batch, batch_id, max_pages, stamp)
+        lambda batch, batch_id: process_batch(
+            spark, root, batch, batch_id, max_pages, stamp, compact_every
+        )
     ).option("checkpointLocation", os.path.join(root, "checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from helpers import rows
 from issuelens.operators import landings
@@ -31,13 +32,16 @@ def land(folder, pages, name):
     pq.write_table(table, os.path.join(folder, name))
 
 
-def run(spark, source, root, files_per_batch=None):
-    q = issue_pages.start(spark, source, root, files_per_batch=files_per_batch)
+def run(spark, source, root, files_per_batch=None, compact_every=issue_pages.COMPACT_EVERY):
+    q = issue_pages.start(
+        spark, source, root, files_per_batch=files_per_batch, compact_every=compact_every
+    )
     q.awaitTermination()
     assert q.exception() is None
 
 
-def test_stream_matches_batch_across_restarts(spark):
+@pytest.mark.parametrize("compact_every", [issue_pages.COMPACT_EVERY, 2])
+def test_stream_matches_batch_across_restarts(spark, compact_every):
     pages = made_up_pages()
     random.Random(7).shuffle(pages)
     scratch = tempfile.mkdtemp(prefix="stream-test-")
@@ -47,13 +51,13 @@ def test_stream_matches_batch_across_restarts(spark):
     # First stop: only the first third has landed, in batches of one file.
     for i, p in enumerate(pages[:7]):
         land(source, [p], f"part{i:03d}.parquet")
-    run(spark, source, root, files_per_batch=1)
+    run(spark, source, root, files_per_batch=1, compact_every=compact_every)
     # Restart after more landings, in a few larger files.
     for i in range(7, len(pages), 5):
         land(source, pages[i : i + 5], f"part{i:03d}.parquet")
-    run(spark, source, root, files_per_batch=2)
+    run(spark, source, root, files_per_batch=2, compact_every=compact_every)
     # A restart with nothing new changes nothing.
-    run(spark, source, root)
+    run(spark, source, root, compact_every=compact_every)
     want_issues, want_bad = landings.issue_snapshot(
         spark.createDataFrame(pages, landings.ISSUE_PAGES_SCHEMA)
     )
@@ -89,7 +93,8 @@ def test_uncommitted_attempt_is_ignored(spark):
     assert rows(issue_pages.published_issues(spark, root).collect()) == want
 
 
-def test_run_that_becomes_current_later_is_read_back(spark):
+@pytest.mark.parametrize("compact_every", [issue_pages.COMPACT_EVERY, 1, 2])
+def test_run_that_becomes_current_later_is_read_back(spark, compact_every):
     from test_ingest import body, issue, t
 
     # Made-up landings of one repository, arriving in three batches.
@@ -101,7 +106,11 @@ def test_run_that_becomes_current_later_is_read_back(spark):
     root = tempfile.mkdtemp(prefix="stream-reorder-")
     for i, landed in enumerate(batches):
         issue_pages.process_batch(
-            spark, root, spark.createDataFrame(landed, landings.ISSUE_PAGES_SCHEMA), i
+            spark,
+            root,
+            spark.createDataFrame(landed, landings.ISSUE_PAGES_SCHEMA),
+            i,
+            compact_every=compact_every,
         )
     everything = spark.createDataFrame(
         [p for b in batches for p in b], landings.ISSUE_PAGES_SCHEMA
@@ -110,3 +119,33 @@ def test_run_that_becomes_current_later_is_read_back(spark):
     assert rows(issue_pages.published_issues(spark, root).collect()) == rows(want.collect())
     sources = {r["source"] for r in spark.read.parquet(os.path.join(root, "plan")).collect()}
     assert sources == {"batch", "hot", "log"}
+
+
+def test_folds_bound_what_a_batch_reads(spark):
+    from test_ingest import body, issue, t
+
+    # Made-up landings: one new run of one of three repositories per batch.
+    repos = ["p/p", "q/q", "r/r"]
+    batches = [
+        [(b + 1, repos[b % 3], 1, t(10 * b), 200, body(issue(b + 1)))] for b in range(7)
+    ]
+    # A late landing of an old run, fetched before the newest run of its repository.
+    batches.append([(1, "p/p", 2, t(-5), 200, body(issue(99)))])
+    root = tempfile.mkdtemp(prefix="stream-folds-")
+    for i, landed in enumerate(batches):
+        issue_pages.process_batch(
+            spark,
+            root,
+            spark.createDataFrame(landed, landings.ISSUE_PAGES_SCHEMA),
+            i,
+            compact_every=3,
+        )
+    everything = spark.createDataFrame(
+        [p for b in batches for p in b], landings.ISSUE_PAGES_SCHEMA
+    )
+    want, _ = landings.issue_snapshot(everything)
+    assert rows(issue_pages.published_issues(spark, root).collect()) == rows(want.collect())
+    found = issue_pages.records(spark, root)
+    runs = issue_pages.committed_runs(spark, root, found)
+    fold, later = issue_pages._after_fold(found, issue_pages.OWNERS_FOLD, runs)
+    assert fold is not None and len(later) < 3
