@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from issuelens.operators import merge, profile, staging, summary
-from issuelens.plans.summary import AS_OF
+from issuelens.plans.summary import AS_OF, REPO_ISSUE_SUMMARY_SQL
 from issuelens.session import store_root, use_utc
 from issuelens.sources.snapshots import has_published, read_published, save_table
 from issuelens.sources.tables import read_table
@@ -64,3 +64,15 @@ qualify row_number() over (
   order by cast(loaded_at as timestamptz) desc nulls last, stars desc nulls last,
            forks desc nulls last, full_name asc nulls last) = 1
 """
+
+REPO_PROFILE_SQL = f"""
+with s as ({REPO_ISSUE_SUMMARY_SQL}),
+r as ({CURRENT_REPOS_SQL}),
+by_name as (
+  select * from r where full_name is not null
+  qualify row_number() over (partition by full_name order by id desc) = 1
+)
+select s.repo, s.total_issues, s.closed_issues, s.avg_days_to_close,
+       b.stars, b.forks, b.language, b.open_issues_count
+from s left join by_name b on s.repo = b.full_name
+"""

@@ -18,6 +18,7 @@ CASES = [
     (report.summary_for_repos, report.SUMMARY_FOR_REPOS_SQL),
     (report.summary_read, report.SUMMARY_READ_SQL),
     (current.current_repos, current.CURRENT_REPOS_SQL),
+    (current.repo_profile, current.REPO_PROFILE_SQL),
 ]
 
 
