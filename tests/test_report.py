@@ -73,3 +73,27 @@ def test_numbered_spans_tasks(spark):
     assert len(out) == 20000
     assert all(r["position"] == 20000 - r["k"] for r in out)
     assert {(r["lo"], r["hi"]) for r in out} == {(0, 12)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_current_issue_summary_counts(spark, request, folder):
+    """Counts follow from the ranking keys alone, so they are compared in full.
+
+    Ages and authors may differ where the merge rule leaves a tie open, so
+    they are not compared here.  Each repository counts every id once: the
+    number of distinct ids among its current rows that carry a state.
+    """
+    data_dir = request.getfixturevalue(folder)
+    got = current.current_issue_summary(spark, data_dir).select(
+        "repo", "total_issues", "open_issues", "closed_issues"
+    )
+    want = duck(
+        data_dir,
+        f"""
+        with cur as ({current.CURRENT_ISSUES_SQL})
+        select repo, count(distinct id), count(*) filter (where state <> 'closed'),
+               count(*) filter (where state = 'closed')
+        from cur where state is not null group by repo
+        """,
+    )
+    assert_same(got, want)
