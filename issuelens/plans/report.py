@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,7 +82,7 @@ def refresh_panels(
 
     Raw rows are staged and filtered once: the filtered rows are written to
     the shared folder, and every panel over them reads that copy instead of
-    re-deriving it.  The choices panel and the summary read the staged rows
+    re-deriving it; the panel jobs run concurrently.  The choices panel and the summary read the staged rows
     and the saved summary table.  Returns the folder, the run id and the
     rows written per table.
     """
@@ -99,8 +100,13 @@ def refresh_panels(
         "top_contributors": report.top_contributors(rows, k=10),
         "summary_for_repos": report.summary_for_repos(saved_summary(spark, data_dir), flt.repos),
     }
-    for name, df in panels.items():
-        counts[name] = write_table(root, name, df, run_id)
+    # The panels are independent jobs over the same small copy, so they are
+    # submitted together and the scheduler runs their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(panels)) as pool:
+        written = {
+            name: pool.submit(write_table, root, name, df, run_id) for name, df in panels.items()
+        }
+        counts.update({name: job.result() for name, job in written.items()})
     commit(spark, root, run_id, counts)
     return root, run_id, counts
 
