@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from issuelens.operators import quality, staging, summary
@@ -36,10 +38,14 @@ def run_checks(spark: SparkSession, root: str, staged: DataFrame, built: DataFra
     is evaluated once.  A failing check never stops the others.
     """
     run_id = new_run_id()
-    failures = {
-        name: write_table(root, f"violations_{name}", rows, run_id)
-        for name, rows in quality.standard_checks(staged, built).items()
-    }
+    checks = quality.standard_checks(staged, built)
+    # Independent jobs: submitted together, their tasks share the cluster.
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        written = {
+            name: pool.submit(write_table, root, f"violations_{name}", rows, run_id)
+            for name, rows in checks.items()
+        }
+        failures = {name: job.result() for name, job in written.items()}
     report = spark.createDataFrame(quality.report_rows(failures), quality.REPORT_SCHEMA)
     counts = {f"violations_{name}": n for name, n in failures.items()}
     counts[REPORT_TABLE] = write_table(root, REPORT_TABLE, report.coalesce(1), run_id)
