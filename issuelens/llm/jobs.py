@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issuelens.llm import jaccard_join
+from issuelens.llm import decontaminate, jaccard_join
 from issuelens.sources.tables import read_table
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_groups(spark, read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text."""
+    return decontaminate.benchmark_overlap(
+        spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
