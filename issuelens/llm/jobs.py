@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issuelens.llm import decontaminate, jaccard_join
+from issuelens.llm import decontaminate, jaccard_join, substring_dedup
 from issuelens.sources.tables import read_table
 
 
@@ -18,3 +18,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.benchmark_overlap(
         spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes that occur earlier."""
+    documents = read_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeats(spark, documents).drop("kept")
