@@ -5,9 +5,10 @@ two rows' product is their number of common n-grams.  The product is taken in
 blocks of columns.  Columns are ordered from rare to frequent; two sets that
 are similar enough must meet in the leading columns of each, so the first
 block, made of those columns only, finds every pair worth adding up.  A pair is
-discarded when the sizes of its sets, or the columns left after a common one,
-cannot reach the overlap it needs.  The remaining columns are added up for
-the surviving pairs only.
+discarded when the sizes of its sets, or its overlap in the first block together
+with the columns that follow, cannot reach the overlap it needs.  So it also has
+to meet in several leading columns, and is looked for only where enough of them
+follow.  The remaining columns are added up for the surviving pairs only.
 
 A column with very many documents never gives all its pairs.  Each of its
 documents is first compared with one head document, which joins the copies of
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuelens.llm.components import components
@@ -29,7 +30,7 @@ from issuelens.llm.textblocks import Block, byte_table, lower_ascii, text_blocks
 
 IS_WORD = ~byte_table(b" \t\n\v\f\r")
 # Hashes that a task holds before it reports which columns are frequent.
-FREQUENT_BUFFER = 4_000_000
+FREQUENT_BUFFER = 2_000_000
 # Frequent columns that keep an order of their own; this bounds what every task is sent.
 FREQUENT_COLUMNS = 1 << 18
 
@@ -125,6 +126,21 @@ def _leading_columns(texts: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
+def _reaching(pairs: DataFrame, lead: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap in the leading columns leaves them a chance.
+
+    Behind its leading columns a set of ``n`` has fewer than ``percent`` of ``n``.
+    """
+    left = f"ceil({percent} * greatest(n_a, n_b) / 100D - 1e-9) - 1"
+    needed = f"ceil({percent} * (n_a + n_b) / {100 + percent}D - 1e-9)"
+    return (
+        pairs.join(lead.selectExpr("doc_id as a", "n as n_a", "lead as lead_a"), "a")
+        .join(lead.selectExpr("doc_id as b", "n as n_b", "lead as lead_b"), "b")
+        .where(f"size(array_intersect(lead_a, lead_b)) + {left} >= {needed}")
+        .select("a", "b")
+    )
+
+
 def _links(texts: DataFrame, pairs: DataFrame, size: int, percent: int, scratch: Scratch):
     """The pairs ``(a, b)`` that are similar enough, by the full product of their rows."""
 
@@ -181,32 +197,47 @@ def similar_groups(
     )
     entries = (
         sets.where("n > 0")
-        .join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        .join(sized(first.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi")
         .select("doc_id", "n", F.posexplode("columns").alias("at", "column"))
     )
     repeated = entries.groupBy("column").count().where("count > 1").select("column")
-    shared = scratch.store(entries.join(repeated, "column"))
+    of_document = Window.partitionBy("doc_id")
+    shared = scratch.store(
+        entries.join(repeated, "column").withColumn(
+            "following", F.count("at").over(of_document) - F.row_number().over(of_document.orderBy("at")) + 1
+        )
+    )
+
+    lead = scratch.store(
+        shared.groupBy("doc_id").agg(F.first("n").alias("n"), F.collect_list("column").alias("lead"))
+    )
 
     # The document with the fewest rarer n-grams before the common one is nearest to what all share.
     head = scratch.store(
         shared.groupBy("column")
-        .agg(F.min(F.struct((F.col("at") / F.col("n")).alias("lead"), "doc_id", "n", "at")).alias("head"))
-        .selectExpr("column", "head.doc_id as head", "head.n as head_n", "head.at as head_at")
+        .agg(
+            F.min(
+                F.struct((F.col("at") / F.col("n")).alias("lead"), "doc_id", "n", "at", "following")
+            ).alias("head")
+        )
+        .select("column", "head.*")
+        .drop("lead")
     )
     needed = f"ceil({percent} * (n + other_n) / {100 + percent}D - 1e-9)"
+    behind = f"ceil({percent} * greatest(n, other_n) / 100D - 1e-9) - 1"
     possible = (
         f"100L * least(n, other_n) >= {percent}L * greatest(n, other_n) and "
-        f"least(at, other_at) + least(n - at, other_n - other_at) >= {needed}"
+        f"least(at, other_at) + least(n - at, other_n - other_at) >= {needed} and "
+        f"least(following, other_following) + {behind} >= {needed}"
     )
+    as_other = ["column", "doc_id as other", "n as other_n", "at as other_at", "following as other_following"]
     pair = ["least(doc_id, other) as a", "greatest(doc_id, other) as b"]
-    with_head = shared.join(
-        head.selectExpr("column", "head as other", "head_n as other_n", "head_at as other_at"),
-        "column",
-    )
+    with_head = shared.join(head.selectExpr(*as_other), "column")
     tested = scratch.store(
         with_head.where("doc_id <> other").where(possible).selectExpr(*pair).distinct()
     )
-    links = _links(texts, tested, size, percent, scratch)
+    reaching = scratch.store(_reaching(tested, lead, percent))
+    links = _links(texts, reaching, size, percent, scratch)
     groups = scratch.store(components(links, scratch))
 
     placed = (
@@ -214,13 +245,11 @@ def similar_groups(
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     placed = scratch.store(placed)
-    of_head = head.join(
-        groups.withColumnRenamed("node", "head"), "head", "left"
-    ).selectExpr("column", "head", "coalesce(component, head) as head_component")
-    apart = placed.join(of_head, "column").where("component <> head_component")
-    others = placed.selectExpr(
-        "column", "doc_id as other", "n as other_n", "at as other_at", "component as other_component"
+    of_head = head.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
+        "column", "doc_id as head", "coalesce(component, doc_id) as head_component"
     )
+    apart = placed.join(of_head, "column").where("component <> head_component")
+    others = placed.selectExpr(*as_other, "component as other_component")
     rest = (
         apart.join(others, "column")
         .where("component <> other_component and other <> head")
@@ -228,7 +257,7 @@ def similar_groups(
         .selectExpr(*pair)
         .distinct()
     )
-    rest = scratch.store(rest.join(tested, ["a", "b"], "left_anti"))
+    rest = scratch.store(_reaching(rest.join(tested, ["a", "b"], "left_anti"), lead, percent))
     more = _links(texts, rest, size, percent, scratch)
     groups = scratch.store(components(links.union(more), scratch))
 

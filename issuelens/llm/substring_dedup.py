@@ -5,19 +5,22 @@ document with a smaller id, or earlier in the same one.  Equal strings must
 meet in one shard, and most text repeats nowhere, so the work is dealt out by
 anchors.  The anchor of a string is the smallest hash among the strings of
 ``GRAM`` bytes in it, which equal strings share.  Neighbouring strings mostly share
-their anchor too and travel as one snippet.
+their anchor too and form a run.
 
 1. Count the anchors of all documents; a string whose anchor occurs once has no
    equal and stays where it is.
-2. Deal the snippets of the other strings out by anchor.  Snippets that are
-   equal within a task travel once.  The strings of a very frequent anchor are
-   dealt out singly by their own hash, so no shard has to hold them all.
-3. In every shard, sort the suffixes, find runs with a common prefix of
-   ``LENGTH`` bytes, and mark all but the earliest string of each run.
+2. Compare the other runs as a whole, by hash.  This settles the inside of
+   copied passages: of equal runs only the earliest is left.
+3. Deal out by anchor the text of runs that are left and share their anchor with
+   a different run, as at the edges of copied passages.  In every shard, sort
+   the suffixes, find those with a common prefix of ``LENGTH`` bytes, and mark
+   all but the earliest.
 4. Join the marked spans with their documents.
 
-No shard has to search another one's suffixes, because equal strings have the
-same shard; merging sorted shards pair by pair would grow with their square.
+A very frequent anchor has its strings compared singly, each by its own hash,
+so no shard has to hold them all.  No shard searches another one's suffixes:
+equal strings have the same shard, and merging sorted shards pair by pair would
+grow with their square.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 from issuelens.llm.keyfilter import KeyFilter, key_filter
 from issuelens.llm.scratch import Scratch
 from issuelens.llm.suffixes import common_prefixes, suffix_array
-from issuelens.llm.textblocks import Block, running_hash, span_hash, text_blocks
+from issuelens.llm.textblocks import Block, mix, running_hash, span_hash, text_blocks, window_hash
 
 LENGTH = 100
 GRAM = 32
@@ -40,6 +43,7 @@ GRAM = 32
 FREQUENT = 20_000
 SHARD_BYTES = 2 << 20
 
+RUNS = "shard long, content long, doc_id long, start long, n_starts long, place long, periodic boolean, first boolean"
 SNIPPETS = "doc_id long, start long, n_starts long, shard long, snippet binary"
 SPANS = "doc_id long, start long, end long"
 
@@ -47,12 +51,10 @@ SPANS = "doc_id long, start long, end long"
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over every ``width`` consecutive values."""
     out, have = values, 1
-    while have * 2 <= width:
-        out = pick(out[:-have], out[have:])
-        have *= 2
-    if have < width:
-        rest = width - have
-        out = pick(out[:-rest], out[rest:])
+    while have < width:
+        step = min(have, width - have)
+        out = pick(out[:-step], out[step:])
+        have += step
     return out
 
 
@@ -63,12 +65,10 @@ def _anchors(block: Block, length: int):
     anchors = np.zeros(n, np.uint64)
     if n < length:
         return np.zeros(0, np.uint64), anchors, running
-    at = np.arange(n - GRAM + 1)
-    grams = span_hash(running, at, at + GRAM) | np.uint64(1)
+    grams = window_hash(running, GRAM)
     anchors[: n - length + 1] = _slide(grams, width, np.minimum)
-    sizes = np.diff(block.offsets)
-    lasts = np.repeat(block.offsets[1:] - length, sizes)
-    anchors[np.arange(n) > lasts] = 0
+    for low, high in zip(block.offsets.tolist(), block.offsets[1:].tolist()):
+        anchors[max(low, high - length + 1) : high] = 0
     return grams, anchors, running
 
 
@@ -94,57 +94,110 @@ def _anchor_counts(texts: DataFrame, length: int) -> DataFrame:
     return counted.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
 
 
-def _snippets(texts: DataFrame, length: int, repeated: KeyFilter, frequent: KeyFilter) -> DataFrame:
-    """Snippets of strings that may repeat; without bytes where an equal, earlier one travels."""
+class _Runs:
+    """The runs of a block whose anchors repeat, as arrays with one value for each run.
+
+    ``shard`` is where equal strings meet, ``content`` the hash of all strings
+    of the run, ``place`` a hash of the run and where it stands.
+    """
+
+    def __init__(self, block, ids, length, repeated: KeyFilter, frequent: KeyFilter) -> None:
+        grams, anchors, running = _anchors(block, length)
+        changes = np.ones(len(anchors), bool)
+        changes[1:] = anchors[1:] != anchors[:-1]
+        changes[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
+        start = np.flatnonzero(changes)
+        end = np.append(start[1:], len(anchors))
+        shard = anchors[start]
+        wanted = (shard != 0) & repeated.hits(shard)
+        start, end, shard = start[wanted], end[wanted], shard[wanted]
+        many = frequent.hits(shard)
+        if many.any():
+            sizes = (end - start)[many]
+            single = np.repeat(start[many] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            own = span_hash(running, single, single + length)
+            start = np.concatenate([start[~many], single])
+            end = np.concatenate([end[~many], single + 1])
+            shard = np.concatenate([shard[~many], own])
+        self.start, self.end, self.shard = start, end, shard
+        sizes = (end - start).astype(np.uint64)
+        self.content = mix(span_hash(running, start, end + length - 1) + sizes)
+        text = np.searchsorted(block.offsets, start, side="right") - 1
+        self.doc, self.at = ids[text], start - block.offsets[text]
+        where = mix(self.doc.astype(np.uint64)) + self.at.astype(np.uint64)
+        self.place = mix(self.content ^ mix(where))
+        self.grams = grams
+
+    def periodic(self, length: int) -> np.ndarray:
+        """Whether a run may hold one string twice: its anchor then has two places in it."""
+        width = length - GRAM + 1
+        out = np.zeros(len(self.start), bool)
+        for low in range(0, len(out), 4096):
+            own = slice(low, low + 4096)
+            reach = np.arange(width)
+            first, last = self.start[own, None] + reach, self.end[own, None] - 1 + reach
+            anchor = self.grams[first].min(axis=1, keepdims=True)
+            in_first, in_last = self.grams[first] == anchor, self.grams[last] == anchor
+            same = self.start[own] + in_first.argmax(1) == self.end[own] - 1 + in_last.argmax(1)
+            out[own] = ~same | (in_first.sum(1) > 1) | (in_last.sum(1) > 1)
+        return out & (self.end - self.start > 1)
+
+
+def _runs(texts: DataFrame, length: int, repeated: KeyFilter, frequent: KeyFilter) -> DataFrame:
+    """Every run with a repeated anchor; ``first`` if no equal run of its block is earlier."""
+
+    def find(batches):
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for block in text_blocks(batch.column("text")):
+                runs = _Runs(block, ids[block.first :], length, repeated, frequent)
+                order = np.lexsort((runs.at, runs.doc, runs.content))
+                content, doc, at = runs.content[order], runs.doc[order], runs.at[order]
+                new = np.ones(len(order), bool)
+                new[1:] = content[1:] != content[:-1]
+                earliest = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+                first = np.zeros(len(order), bool)
+                # A document that occurs twice is in one place, not in an earlier and a later one.
+                first[order] = (doc == doc[earliest]) & (at == at[earliest])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(runs.shard.view(np.int64)),
+                        pa.array(runs.content.view(np.int64)),
+                        pa.array(runs.doc),
+                        pa.array(runs.at),
+                        pa.array(runs.end - runs.start),
+                        pa.array(runs.place.view(np.int64)),
+                        pa.array(runs.periodic(length)),
+                        pa.array(first),
+                    ],
+                    ["shard", "content", "doc_id", "start", "n_starts", "place", "periodic", "first"],
+                )
+
+    return texts.mapInArrow(find, RUNS)
+
+
+def _snippets(texts, length, repeated: KeyFilter, frequent: KeyFilter, open_runs: KeyFilter) -> DataFrame:
+    """The text of the runs whose place is in ``open_runs``."""
 
     def cut(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in text_blocks(batch.column("text")):
-                _, anchors, running = _anchors(block, length)
-                changes = np.ones(len(anchors), bool)
-                changes[1:] = anchors[1:] != anchors[:-1]
-                changes[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
-                start = np.flatnonzero(changes)
-                end = np.append(start[1:], len(anchors))
-                shard = anchors[start]
-                wanted = (shard != 0) & repeated.hits(shard)
-                start, end, shard = start[wanted], end[wanted], shard[wanted]
-                many = frequent.hits(shard)
-                if many.any():
-                    sizes = (end - start)[many]
-                    single = np.repeat(start[many] - np.cumsum(sizes) + sizes, sizes)
-                    single += np.arange(len(single))
-                    own = span_hash(running, single, single + length)
-                    start = np.concatenate([start[~many], single])
-                    end = np.concatenate([end[~many], single + 1])
-                    shard = np.concatenate([shard[~many], own])
-                content = span_hash(running, start, end + length - 1) + (end - start).astype(np.uint64)
-                text = np.searchsorted(block.offsets, start, side="right") - 1
-                doc, place = ids[block.first + text], start - block.offsets[text]
-                order = np.lexsort((place, doc, content))
-                content, start, end = content[order], start[order], end[order]
-                shard, doc, place = shard[order], doc[order], place[order]
-                travels = np.ones(len(order), bool)
-                travels[1:] = content[1:] != content[:-1]
+                runs = _Runs(block, ids[block.first :], length, repeated, frequent)
+                own = np.flatnonzero(open_runs.hits(runs.place))
+                start, end = runs.start[own], runs.end[own]
                 data = block.data.tobytes()
-                snippets = [
-                    data[a : b + length - 1] if sent else None
-                    for a, b, sent in zip(start.tolist(), end.tolist(), travels.tolist())
-                ]
-                # Rows of one document that occur twice are the same place, not an earlier one.
-                first = np.maximum.accumulate(np.where(travels, np.arange(len(order)), 0))
-                later = travels | (doc != doc[first]) | (place != place[first])
+                snippets = [data[a : b + length - 1] for a, b in zip(start.tolist(), end.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(doc),
-                        pa.array(place),
+                        pa.array(runs.doc[own]),
+                        pa.array(runs.at[own]),
                         pa.array(end - start),
-                        pa.array(shard.view(np.int64)),
+                        pa.array(runs.shard[own].view(np.int64)),
                         pa.array(snippets, pa.binary()),
                     ],
                     ["doc_id", "start", "n_starts", "shard", "snippet"],
-                ).filter(pa.array(later))
+                )
 
     return texts.mapInArrow(cut, SNIPPETS)
 
@@ -213,10 +266,8 @@ def _repeated_spans(snippets: DataFrame, length: int) -> DataFrame:
         if held:
             yield _earlier_strings(pa.Table.from_batches(held), length)
 
-    dealt = snippets.where("snippet is not null").repartition("shard").sortWithinPartitions("shard")
-    within = dealt.mapInArrow(search, SPANS)
-    known = snippets.where("snippet is null")
-    return within.union(known.selectExpr("doc_id", "start", f"start + n_starts + {length - 1}"))
+    dealt = snippets.repartition("shard").sortWithinPartitions("shard")
+    return dealt.mapInArrow(search, SPANS)
 
 
 def _shard_cuts(rows: pa.Table, shard: np.ndarray) -> list[int]:
@@ -275,10 +326,31 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     counts = scratch.store(_anchor_counts(known, length))
     repeated = key_filter(counts, "anchor")
     frequent = key_filter(counts.where(F.col("n") > FREQUENT), "anchor")
-    snippets = scratch.store(_snippets(known, length, repeated, frequent))
-    spans = _repeated_spans(snippets, length).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")
+    runs = scratch.store(_runs(known, length, repeated, frequent))
+    earliest = scratch.store(
+        runs.where("first")
+        .groupBy("shard", "content")
+        .agg(
+            F.min(F.struct("doc_id", "start", "place")).alias("earliest"),
+            F.max("periodic").alias("periodic"),
+        )
+    )
+    mixed = earliest.groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.max("periodic").alias("periodic"))
+    mixed = mixed.where("n > 1 or periodic").select("shard")
+    left = scratch.store(earliest.join(mixed, "shard", "left_semi").select("earliest.place"))
+    snippets = _snippets(known, length, repeated, frequent, key_filter(left, "place"))
+
+    span = ["doc_id", "start", f"start + n_starts + {length - 1} as end"]
+    later = (
+        runs.where("first")
+        .join(earliest, ["shard", "content"])
+        .where("doc_id <> earliest.doc_id or start <> earliest.start")
+    )
+    found = (
+        runs.where("not first").selectExpr(*span).union(later.selectExpr(*span))
+        .union(_repeated_spans(snippets, length))
     )
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return texts.join(scratch.store(spans), "doc_id", "left").mapInArrow(
         _remove,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",

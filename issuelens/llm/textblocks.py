@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -122,6 +122,17 @@ def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((running[end] - running[start]) * down[start])
 
 
+def window_hash(running: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` consecutive bytes, never 0; fit for comparing with each other only."""
+    _, down = _POWERS.to(len(running))
+    out = running[size:] - running[:-size]
+    out *= down[: len(out)]
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    out |= np.uint64(1)
+    return out
+
+
 def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray):
     """``(start, end, first)`` of the words of a block; ``first[i]`` is text ``i``'s first word."""
     inside = np.zeros(len(data) + 2, bool)
