@@ -97,7 +97,10 @@ def ledger(docs: DataFrame) -> DataFrame:
 
 def passing(docs: DataFrame, policy: str = "standard") -> DataFrame:
     """The rows of ``docs`` that pass a policy, as they are."""
-    return measure(docs).where(kept(policy)).select("row.*")
+    # The row number keeps the filter behind the measurements.  Moved ahead of them, it would
+    # hold a copy of every expression for each place that uses it.
+    judged = measure(docs).withColumn("number", F.monotonically_increasing_id())
+    return judged.where(kept(policy) & (F.col("number") >= 0)).select("row.*")
 
 
 def kept(policy: str = "standard"):
