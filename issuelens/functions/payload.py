@@ -48,6 +48,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole(body: Column | str, kind: str) -> Column:
+    """The body parsed as ``kind``; null unless all of it is one strict JSON value of that kind.
+
+    A JSON parser stops after the first value and would accept any text behind it.
+    Within brackets such text is an error or a second element.
+    """
+    outer = F.from_json(
+        F.concat(F.lit("["), _col(body), F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"}
+    )
+    return F.when(F.size(outer) == 1, outer[0])
+
+
 def item_maps(body: Column | str) -> Column:
     """Items of a JSON array body as raw-value maps.
 
@@ -56,16 +68,15 @@ def item_maps(body: Column | str) -> Column:
     The common all-objects body is parsed once; only a mixed array falls back
     to parsing item by item.
     """
-    body = _col(body)
     return F.coalesce(
-        F.from_json(body, RAW_OBJECTS),
-        F.transform(F.from_json(body, "array<string>"), lambda x: F.from_json(x, RAW_OBJECT)),
+        _whole(body, RAW_OBJECTS),
+        F.transform(_whole(body, "array<string>"), lambda x: F.from_json(x, RAW_OBJECT)),
     )
 
 
 def object_map(body: Column | str) -> Column:
     """A JSON object body as a raw-value map; null for anything else."""
-    return F.from_json(_col(body), RAW_OBJECT)
+    return _whole(body, RAW_OBJECT)
 
 
 def all_objects(maps: Column) -> Column:
@@ -75,7 +86,8 @@ def all_objects(maps: Column) -> Column:
 
 def array_length(body: Column | str) -> Column:
     """Length of a JSON array body, null when the body is not an array."""
-    return F.json_array_length(_col(body)).cast("long")
+    items = _whole(body, "array<string>")
+    return F.when(items.isNotNull(), F.size(items)).cast("long")
 
 
 def has_key(m: Column, key: str) -> Column:
