@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from issuelens.functions.time import days_to_tenths, utc_date
 from issuelens.operators.staging import REPORT_COLUMNS
+from issuelens.session import shared_dir
 
 # The two states the report lets a reader choose from.
 REPORT_STATES = ("open", "closed")
@@ -57,14 +58,16 @@ def numbered(
     A range-partitioned sort spreads the ordered rows over tasks; each task's
     row count (one row per task, so bounded by the task count) gives its
     offset, which is broadcast back by task id.  ``totals`` adds whole-input
-    aggregates the same way, as ``(output, "min" | "max", column)``.  The
-    order must be total, so a recomputed task numbers its rows the same.
+    aggregates the same way, as ``(output, "min" | "max", column)``.  The sorted
+    rows are stored once: a second sort may deal them out to tasks differently, and
+    counts and rows would no longer belong together.
     """
+    shared_dir(df.sparkSession)  # where checkpoints go
     ordered = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_task"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
+    ).checkpoint()
     pick = {"min": F.min, "max": F.max}
     per_task = ordered.groupBy("_task").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -75,6 +75,32 @@ def test_numbered_spans_tasks(spark):
     assert {(r["lo"], r["hi"]) for r in out} == {(0, 12)}
 
 
+@pytest.mark.parametrize("n", [50_000, 200_000])
+def test_every_repository_is_numbered_once(spark, n):
+    from pyspark.sql import functions as F
+
+    from issuelens.operators import report as operators
+    from issuelens.operators.summary import repo_issue_summary
+
+    created = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 86_400)
+    staged = spark.range(n).select(
+        (F.col("id") + 1).alias("issue_id"),
+        F.format_string("own/%07d", F.col("id") * 7919 % n).alias("repo"),
+        F.lit("open").alias("state"),
+        F.lit(False).alias("is_closed"),
+        F.lit("ann").alias("author_login"),
+        created.alias("created_at"),
+        F.lit(None).cast("timestamp").alias("closed_at"),
+        F.lit(1).cast("decimal(10,1)").alias("days_open"),
+    )
+    choices = operators.filter_options(staged).select("position", "repo", "min_date", "max_date").collect()
+    lines = operators.ordered_summary(repo_issue_summary(staged)).collect()
+    for got in (choices, lines):
+        assert sorted((r["position"], r["repo"]) for r in got) == [
+            (i + 1, f"own/{i:07d}") for i in range(n)
+        ]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_current_issue_summary_counts(spark, request, folder):
     """Counts follow from the ranking keys alone, so they are compared in full.
