@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,9 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the tables this library publishes for one source folder."""
-    import hashlib
-    import os
+    """Folder of the tables this library publishes for one source folder.
 
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    A location with a scheme, like ``s3a://bucket/data``, stands for itself; a
+    plain path is taken from the working directory.
+    """
+    source = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/issuelens/{key}"

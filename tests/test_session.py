@@ -25,6 +25,12 @@ def test_store_root_differs_per_data_folder(spark, sf001, odd):
     assert store_root(spark, sf001) == store_root(spark, sf001 + os.sep)
 
 
+def test_store_of_a_location_with_a_scheme_ignores_the_working_directory(spark, tmp_path, monkeypatch):
+    before = store_root(spark, "s3a://bucket/data")
+    monkeypatch.chdir(tmp_path)
+    assert store_root(spark, "s3a://bucket/data/") == before
+
+
 def test_saved_summary_is_the_run_just_written(spark, sf001, odd):
     """Each folder's summary is kept apart, and a job returns the table it wrote itself."""
 
