@@ -22,6 +22,7 @@ Options (all text, as Spark passes them):
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import json
 import time
 import urllib.error
@@ -72,13 +73,19 @@ class _Reader(DataSourceReader):
         }
 
     def fetch(self, url: str) -> tuple[int, str]:
-        """One GET: the status and the body text, whatever the status."""
+        """One GET: the status and the body text, whatever the status.
+
+        A request without an answer, as after a time-out or a refused connection, has
+        status 0 and the reason as its body.
+        """
         req = urllib.request.Request(url, headers=self.request_headers())
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException) as err:
+            return 0, f"{type(err).__name__}: {err}"
 
 
 def _now() -> _dt.datetime:
