@@ -38,7 +38,7 @@ def as_of_column(as_of: str | _dt.datetime | Column | None) -> Column:
 def floor_div(num: Column, den: Column | int) -> Column:
     """Integer division of non-negative longs, with no floating-point rounding."""
     den = F.lit(den) if isinstance(den, int) else den
-    return ((num - F.pmod(num, den)) / den).cast("long")
+    return F.call_function("div", num, den)
 
 
 def round_div_half_away(num: Column, den: Column | int) -> Column:
@@ -74,5 +74,5 @@ def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session zone."""
     secs = F.unix_seconds(ts)
     return F.date_from_unix_date(
-        ((secs - F.pmod(secs, F.lit(86400))) / F.lit(86400)).cast("int")
+        F.call_function("div", secs - F.pmod(secs, F.lit(86400)), F.lit(86400)).cast("int")
     )

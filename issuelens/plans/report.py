@@ -82,8 +82,8 @@ def refresh_panels(
 
     Raw rows are staged and filtered once: the filtered rows are written to
     the shared folder, and every panel over them reads that copy instead of
-    re-deriving it; the panel jobs run concurrently.  The choices panel and the summary read the staged rows
-    and the saved summary table.  Returns the folder, the run id and the
+    re-deriving it; the panel jobs run concurrently.  The choices panel and the
+    summary are computed from the staged rows, so every panel shows the same loads.  Returns the folder, the run id and the
     rows written per table.
     """
     root = f"{store_root(spark, data_dir)}/report"
@@ -98,7 +98,7 @@ def refresh_panels(
         "issues_by_state": report.issues_by_state(rows),
         "weekly_issues": report.weekly_issues(rows),
         "top_contributors": report.top_contributors(rows, k=10),
-        "summary_for_repos": report.summary_for_repos(saved_summary(spark, data_dir), flt.repos),
+        "summary_for_repos": report.summary_for_repos(summary.repo_issue_summary(staged, k=5), flt.repos),
     }
     # The panels are independent jobs over the same small copy, so they are
     # submitted together and the scheduler runs their tasks side by side.

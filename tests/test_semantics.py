@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
+from issuelens.functions.time import floor_div
 from issuelens.operators import report, staging, summary
 from issuelens.plans import ingest as ingest_plans
 from issuelens.plans import report as report_plans
@@ -169,9 +170,14 @@ def test_plans_stay_in_the_jvm_and_limit_top_k(spark, sf001):
     ]:
         plan = physical(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan
-    # extraction never shuffles by a key; a one-split input may only be spread round-robin
-    extract = physical(ingest_plans.issue_extract(spark, sf001))
-    assert "hashpartitioning" not in extract and "rangepartitioning" not in extract
+    assert "Exchange" not in physical(ingest_plans.issue_extract(spark, sf001))
+
+
+def test_ages_divide_without_rounding(spark):
+    """Beyond 2**53 a double no longer holds every whole number."""
+    total = (1 << 60) + 5
+    got = spark.range(1).select(floor_div(F.lit(total), 7).alias("x")).first()["x"]
+    assert got == total // 7
 
 
 def test_refresh_replaces_and_survives_failure(spark, sf001, tmp_path):
