@@ -15,8 +15,10 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import os
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 LONG_WORD = 256
 # Distinct words that a process remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 NO_RANK = 1 << 60
 
 
@@ -177,6 +179,7 @@ class LibraryWords:
     """Encodes single words with the tokenizers library."""
 
     def __init__(self, tokenizer: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for every core already
         from tokenizers import Tokenizer
 
         self.vocabulary = Vocabulary(tokenizer)
@@ -195,7 +198,10 @@ class TextEncoder:
         self.special = {k.encode(): i for k, i in words.vocabulary.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self.known = {k: [i] for k, i in self.special.items()}
+        self.known = self._special_words()
+
+    def _special_words(self) -> dict[bytes, bytes]:
+        return {k: array("I", [i]).tobytes() for k, i in self.special.items()}
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)`` of the block's texts."""
@@ -217,8 +223,8 @@ class TextEncoder:
         _, places, which = np.unique(hashed, return_index=True, return_inverse=True)
         words = [data[a:b] for a, b in zip(start[places].tolist(), end[places].tolist())]
         ids = self._word_ids(words)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for own in ids for i in own), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         first = np.cumsum(sizes) - sizes
         lengths = sizes[which]
         ends = np.cumsum(lengths)
@@ -233,13 +239,14 @@ class TextEncoder:
                 found += [m.span() for m in self.special_pattern.finditer(data, low, high)]
         return np.array(found, np.int64).reshape(-1, 2)
 
-    def _word_ids(self, words: list[bytes]) -> list[list[int]]:
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as 32-bit integers."""
         ids = [self.known.get(w) for w in words]
         missing = [i for i, own in enumerate(ids) if own is None]
         if missing:
-            new = self.words.encode([words[i] for i in missing])
+            new = [array("I", own).tobytes() for own in self.words.encode([words[i] for i in missing])]
             if len(self.known) + len(new) > REMEMBERED:
-                self.known = {k: [i] for k, i in self.special.items()}
+                self.known = self._special_words()
             for i, own in zip(missing, new):
                 ids[i] = own
                 if len(words[i]) <= LONG_WORD:

@@ -41,7 +41,7 @@ LENGTH = 100
 GRAM = 32
 # An anchor found more often than this has its strings dealt out singly.
 FREQUENT = 20_000
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 
 RUNS = "shard long, content long, doc_id long, start long, n_starts long, place long, periodic boolean, first boolean"
 SNIPPETS = "doc_id long, start long, n_starts long, shard long, snippet binary"
@@ -281,33 +281,33 @@ def _shard_cuts(rows: pa.Table, shard: np.ndarray) -> list[int]:
 def _remove(batches):
     """Each text without its spans: sizes, number of removed runs and what is left."""
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        spans = batch.column("spans").to_pylist()
-        left, removed, runs = [], [], []
-        for text, own in zip(texts, spans):
-            data = (text or "").encode()
-            kept, at, gone, n = [], 0, 0, 0
-            for start, end in sorted((s["start"], s["end"]) for s in own or ()):
-                if start > at or not n:
-                    kept.append(data[at:start])
-                    at, n = start, n + 1
-                gone += max(0, end - at)
-                at = max(at, end)
-            kept.append(data[at:])
-            left.append(b"".join(kept))
-            removed.append(gone)
-            runs.append(n)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array([len((t or "").encode()) for t in texts], pa.int64()),
-                pa.array(removed, pa.int64()),
-                pa.array(runs, pa.int64()),
-                pa.array([hashlib.sha256(x).hexdigest() for x in left]),
-                pa.array(left, pa.binary()),
-            ],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
-        )
+        for block in text_blocks(batch.column("text")):
+            own = slice(block.first, block.first + len(block))
+            data, cuts = block.data.tobytes(), block.offsets.tolist()
+            left, removed, runs = [], [], []
+            for low, high, spans in zip(cuts, cuts[1:], batch.column("spans")[own].to_pylist()):
+                kept, at, gone, n = [], 0, 0, 0
+                for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
+                    if start > at or not n:
+                        kept.append(data[low + at : low + start])
+                        at, n = start, n + 1
+                    gone += max(0, end - at)
+                    at = max(at, end)
+                kept.append(data[low + at : high])
+                left.append(b"".join(kept))
+                removed.append(gone)
+                runs.append(n)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id")[own],
+                    pa.array(np.diff(block.offsets)),
+                    pa.array(removed, pa.int64()),
+                    pa.array(runs, pa.int64()),
+                    pa.array([hashlib.sha256(x).hexdigest() for x in left]),
+                    pa.array(left, pa.binary()),
+                ],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
+            )
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -329,9 +329,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     runs = scratch.store(_runs(known, length, repeated, frequent))
     earliest = scratch.store(
         runs.where("first")
-        .groupBy("shard", "content")
+        .groupBy("content")
         .agg(
             F.min(F.struct("doc_id", "start", "place")).alias("earliest"),
+            F.max("shard").alias("shard"),  # equal runs have the same
             F.max("periodic").alias("periodic"),
         )
     )
@@ -341,10 +342,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     snippets = _snippets(known, length, repeated, frequent, key_filter(left, "place"))
 
     span = ["doc_id", "start", f"start + n_starts + {length - 1} as end"]
+    kept = earliest.selectExpr("content", "earliest.doc_id as kept_doc", "earliest.start as kept_start")
     later = (
         runs.where("first")
-        .join(earliest, ["shard", "content"])
-        .where("doc_id <> earliest.doc_id or start <> earliest.start")
+        .select("content", "doc_id", "start", "n_starts")
+        .join(kept, "content")
+        .where("doc_id <> kept_doc or start <> kept_start")
     )
     found = (
         runs.where("not first").selectExpr(*span).union(later.selectExpr(*span))

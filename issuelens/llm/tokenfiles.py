@@ -50,11 +50,14 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes[-1] = len(ids) % BLOCK
     # At each place, the first packing that fits holds the most ids.  Places after a block are zeros.
     best = np.full((n_blocks, BLOCK), len(PACKINGS) - 1, np.uint8)
+    widest, reach = np.frexp(values.astype(np.float64))[1].astype(np.uint8), 1
     for k in range(len(PACKINGS) - 2, -1, -1):
         count, width = PACKINGS[k]
-        wide = np.zeros((n_blocks, values.shape[1] + 1), np.int32)
-        np.cumsum(values >> np.uint64(width) != 0, axis=1, out=wide[:, 1:])
-        best[wide[:, count : count + BLOCK] == wide[:, :BLOCK]] = k
+        while reach < count:  # bits of the widest of the next ``count`` ids
+            step = min(reach, count - reach)
+            widest = np.maximum(widest[:, :-step], widest[:, step:])
+            reach += step
+        best[widest[:, :BLOCK] <= width] = k
     lanes, at = np.arange(n_blocks), np.zeros(n_blocks, np.int64)
     where, chosen = [], []
     while len(lanes):
