@@ -61,28 +61,11 @@ def successful(landings: DataFrame) -> DataFrame:
     return landings.where(F.col("status") == OK)
 
 
-def used_pages(pages: DataFrame) -> DataFrame:
-    """One row per run and page with a status-200 landing.
-
-    ``landings`` counts those landings (repeats included); ``fetched_at`` and
-    ``body`` are the latest one's, the landing a reader uses.  The aggregation
-    combines map-side, so repeated landings are dropped before the shuffle.
-    """
-    return (
-        successful(pages)
-        .groupBy("run_id", "repo", "page")
-        .agg(
-            F.count(F.lit(1)).alias("landings"),
-            F.max("fetched_at").alias("fetched_at"),
-            F.max_by("body", "fetched_at").alias("body"),
-        )
-    )
-
-
 def page_index(pages: DataFrame) -> DataFrame:
-    """``used_pages`` without bodies: one row per run and page with a status-200 landing.
+    """One row per run and page with a status-200 landing, without its body.
 
-    The item count of each landing is taken where it is scanned, so only
+    ``landings`` counts those landings, repeats included; ``fetched_at`` is the
+    latest one's, the landing a reader uses.  The item count of each landing is taken where it is scanned, so only
     counts and keys cross the network.  ``n_items`` is the used landing's
     array length, null when its body is not a JSON array.
     """
@@ -202,6 +185,23 @@ def checked_runs(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
+def checked_issues(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """The read pages of every current run with their raw-issue fields and any failure.
+
+    Pull requests are dropped, and the pages of a run that fails have no issues.
+    """
+    items = F.filter("items", lambda m: ~P.is_pull_request(m))
+    issues = F.transform(items, lambda m: F.struct(*P.issue_fields(m)))
+    return checked_runs(pages, max_pages).select(
+        "run_id",
+        "repo",
+        "page",
+        "failure",
+        "first_failure",
+        F.when(F.col("first_failure").isNull(), issues).alias("issues"),
+    )
+
+
 def issue_snapshot(
     pages: DataFrame, max_pages: int = MAX_PAGES, stamp: str = LOAD_STAMP
 ) -> tuple[DataFrame, DataFrame]:
@@ -212,16 +212,18 @@ def issue_snapshot(
     with a bad body or a broken item among its read pages yields no rows and a
     quarantine record naming the first failing page.
     """
-    runs = checked_runs(pages, max_pages)
+    return split_checked(checked_issues(pages, max_pages), stamp)
+
+
+def split_checked(checked: DataFrame, stamp: str = LOAD_STAMP) -> tuple[DataFrame, DataFrame]:
+    """Raw issue rows and quarantine records of the pages from :func:`checked_issues`."""
     issues = (
-        runs.where(F.col("first_failure").isNull())
-        .select("repo", F.explode("items").alias("item"))
-        .where(~P.is_pull_request(F.col("item")))
-        .select("repo", *P.issue_fields(F.col("item")))
+        checked.select("repo", F.explode("issues").alias("issue"))
+        .select("repo", "issue.*")
         .withColumn("loaded_at", F.lit(stamp))
         .select(*ISSUE_COLUMNS)
     )
-    quarantine = runs.where(F.col("page") == F.col("first_failure")).select(
+    quarantine = checked.where(F.col("page") == F.col("first_failure")).select(
         F.lit("issues").alias("source"),
         "repo",
         "run_id",
@@ -328,25 +330,36 @@ def payload_violations(pages: DataFrame) -> DataFrame:
 def recent_items(pages: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
     """Per repository, the issues among its newest ``n`` items of the current run.
 
-    Pull requests count towards ``n`` and are dropped afterwards.  The rank
-    filter plans as a window group limit, so each task forwards at most ``n``
-    rows per repository and a hot repository does not flood one task.
+    Pull requests count towards ``n`` and are dropped afterwards.  Items are
+    cut down to what ranks them before a page's landing is chosen, so no body
+    is sorted.  The rank filter plans as a window group limit: each task
+    forwards at most ``n`` rows per repository and a hot repository does not
+    flood one task.
     """
-    used = used_pages(in_current_run(pages))
-    items = used.select(
-        "repo", F.explode(P.item_maps("body")).alias("item")
-    ).where(F.col("item")["id"].isNotNull() & F.col("item")["created_at"].isNotNull())
+    ranked = F.filter(
+        P.item_maps("body"), lambda m: m["id"].isNotNull() & m["created_at"].isNotNull()
+    )
+    brief = F.transform(
+        ranked,
+        lambda m: F.struct(
+            m["id"].try_cast("bigint").alias("id"),
+            m["created_at"].alias("created_at"),
+            P.is_pull_request(m).alias("pull_request"),
+        ),
+    )
+    used = (
+        successful(in_current_run(pages))
+        .select("run_id", "repo", "page", "fetched_at", brief.alias("items"))
+        .groupBy("run_id", "repo", "page")
+        .agg(F.max_by("items", "fetched_at").alias("items"))
+    )
     newest = Window.partitionBy("repo").orderBy(
-        F.col("item")["created_at"].try_cast("timestamp").desc(),
-        F.col("item")["id"].try_cast("bigint").desc(),
+        F.col("created_at").try_cast("timestamp").desc(), F.col("id").desc()
     )
     return (
-        items.withColumn("rank", F.row_number().over(newest))
+        used.select("repo", F.inline("items"))
+        .withColumn("rank", F.row_number().over(newest))
         .where(F.col("rank") <= n)
-        .where(~P.is_pull_request(F.col("item")))
-        .select(
-            "repo",
-            F.col("item")["id"].try_cast("bigint").alias("id"),
-            F.col("item")["created_at"].alias("created_at"),
-        )
+        .where(~F.col("pull_request"))
+        .select("repo", "id", "created_at")
     )

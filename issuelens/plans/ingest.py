@@ -10,7 +10,10 @@ tables readable and readers never see half of a pair.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,11 +126,25 @@ def _publish(
     return run_id, counts
 
 
+@contextmanager
+def _issue_tables(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Raw issue rows and quarantine records, to be written before the block ends.
+
+    Both are taken from the checked pages, which stay on the executors' disks
+    meanwhile, so each landed body is moved and parsed once.
+    """
+    checked = landings.checked_issues(issue_pages(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield landings.split_checked(checked)
+    finally:
+        checked.unpersist()
+
+
 def issue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the raw issue snapshot and its quarantine; return the snapshot."""
-    issues, bad = landings.issue_snapshot(issue_pages(spark, data_dir))
     root = f"{landed_root(spark, data_dir)}/issue_ingest"
-    run_id, _ = _publish(spark, root, {ISSUES_TABLE: issues, QUARANTINE_TABLE: bad})
+    with _issue_tables(spark, data_dir) as (issues, bad):
+        run_id, _ = _publish(spark, root, {ISSUES_TABLE: issues, QUARANTINE_TABLE: bad})
     return spark.read.parquet(run_path(root, ISSUES_TABLE, run_id))
 
 
@@ -144,17 +161,17 @@ def refresh_raw(spark: SparkSession, data_dir: str, root: str) -> tuple[str, dic
 
     Returns the run id and the rows written per table.
     """
-    issues, bad_issues = landings.issue_snapshot(issue_pages(spark, data_dir))
     repos, bad_repos = landings.repo_snapshot(repo_bodies(spark, data_dir))
-    return _publish(
-        spark,
-        root,
-        {
-            ISSUES_TABLE: issues,
-            REPOS_TABLE: repos,
-            QUARANTINE_TABLE: bad_issues.unionByName(bad_repos),
-        },
-    )
+    with _issue_tables(spark, data_dir) as (issues, bad_issues):
+        return _publish(
+            spark,
+            root,
+            {
+                ISSUES_TABLE: issues,
+                REPOS_TABLE: repos,
+                QUARANTINE_TABLE: bad_issues.unionByName(bad_repos),
+            },
+        )
 
 
 def raw_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
