@@ -231,7 +231,7 @@ def process_batch(
         from_log = (
             _read(spark, root, LOG, log_schema)
             .where(F.col("bucket").isin(log_buckets))
-            .join(F.broadcast(_runs(spark, readable)), "run", "left_semi")
+            .join(_runs(spark, readable), "run", "left_semi")
             .where(read_part)
             .join(keys("log"), ["repo", "run_id"], "left_semi")
         )
