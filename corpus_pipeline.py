@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.llm import decontaminate, jaccard_join, quality_rules, secret_scan
-from issuelens.llm.jobs import token_digests
+from issuelens.llm.jobs import token_rows
 from issuelens.llm.scratch import Scratch, sized
 from issuelens.sources.tables import read_table
 
@@ -41,8 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Digests of the token ids of what is left, and of the texts they decode to."""
-    return token_digests(docs)
+    """The token ids of what is left, with digests of them and of the texts they decode to."""
+    return token_rows(docs)
 
 
 def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:

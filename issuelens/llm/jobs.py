@@ -56,14 +56,16 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    return token_digests(read_table(spark, data_dir, "documents"))
+    return token_rows(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def token_digests(documents: DataFrame) -> DataFrame:
+def token_rows(documents: DataFrame) -> DataFrame:
+    """The token ids of each document, with digests of them and of the text they decode to."""
     tokenizer = tokenizer_text()
     decoded = bytebpe.decode(bytebpe.encode(documents, tokenizer), tokenizer)
     return decoded.selectExpr(
         "doc_id",
+        "ids",
         "cast(length(ids) div 4 as long) as n_tokens",
         "sha2(ids, 256) as ids_sha256",
         "sha2(cast(text as binary), 256) as decoded_sha256",

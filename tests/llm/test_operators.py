@@ -242,4 +242,6 @@ def test_pipeline_keeps_documents_whole(spark, data_root):
         docs = stage(spark, before, folder).cache()
         assert docs.columns == first.columns
         assert 0 < docs.count() <= before.count()
-    assert corpus_pipeline.run(spark, folder).count() == docs.count()
+    tokens = corpus_pipeline.run(spark, folder)
+    texts = bytebpe.decode(tokens, tokenizer_text()).select("doc_id", "text")
+    assert sorted(texts.collect()) == sorted(docs.select("doc_id", "text").collect())
