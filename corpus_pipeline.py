@@ -1,11 +1,12 @@
 """Turns raw documents into token ids for training, one stage after the other.
 
 Every stage works on what the one before it kept, is written as Parquet and read again.
+Ids may be missing or repeat, so a stage numbers its rows and drops and masks by these numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.llm import decontaminate, jaccard_join, quality_rules, secret_scan
@@ -13,6 +14,8 @@ from issuelens.llm.jobs import token_rows
 from issuelens.llm.scratch import Scratch, sized
 from issuelens.sources.tables import read_table
 
+ROW = "row_number"
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
@@ -21,21 +24,29 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    groups = jaccard_join.similar_groups(spark, docs)
-    return _without(spark, docs, groups.where("component_id <> doc_id"))
+    scratch = Scratch(spark, "near-copies")
+    rows = _numbered(scratch, docs)
+    groups = jaccard_join.similar_groups(spark, _by_number(rows, "text")).withColumnRenamed("doc_id", ROW)
+    groups = scratch.store(groups.join(rows.select(ROW, "doc_id"), ROW))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return _without(scratch, rows, groups.join(kept, ROW, "left_anti"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that hold benchmark passages."""
+    scratch = Scratch(spark, "benchmark-texts")
+    rows = _numbered(scratch, docs)
     items = read_table(spark, sf_dir, "benchmark")
-    overlap = decontaminate.benchmark_overlap(spark, docs, items)
-    return _without(spark, docs, overlap.where("contaminated"))
+    overlap = decontaminate.benchmark_overlap(spark, _by_number(rows, "text"), items)
+    return _without(scratch, rows, overlap.where("contaminated").withColumnRenamed("doc_id", ROW))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials in the texts and counts their characters anew."""
-    texts = docs.select("doc_id", F.col("source").alias("path"), "text")
-    masked = secret_scan.redact(docs, secret_scan.find_secrets(spark, texts))
+    rows = _numbered(Scratch(spark, "masking"), docs)
+    found = secret_scan.find_secrets(spark, _by_number(rows, F.col("source").alias("path"), "text"))
+    masked = secret_scan.redact(rows, found, key=ROW).drop(ROW)
     size = F.length("text").cast(docs.schema["n_chars"].dataType)
     return masked.withColumn("n_chars", size)
 
@@ -45,9 +56,19 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return token_rows(docs)
 
 
-def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = Scratch(spark, "dropped").store(dropped.select("doc_id").distinct())
-    return docs.join(sized(ids), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(scratch: Scratch, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that every later read sees the same ones."""
+    return scratch.store(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _by_number(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns, with the row's number as the document's id."""
+    return rows.select(F.col(ROW).alias("doc_id"), *columns)
+
+
+def _without(scratch: Scratch, rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    numbers = scratch.store(dropped.select(ROW))
+    return rows.join(sized(numbers), ROW, "left_anti").drop(ROW)
 
 
 STAGES = [

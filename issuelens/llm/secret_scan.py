@@ -143,17 +143,21 @@ def find_secrets(
     return judged.select(*FINDINGS, "probability", (F.col("probability") >= threshold).alias("is_secret"))
 
 
-def redact(docs: DataFrame, findings: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every found secret replaced by ``mark``; other documents stay as they are."""
+def redact(docs: DataFrame, findings: DataFrame, mark: str = "[secret]", key: str = "doc_id") -> DataFrame:
+    """``docs`` with every found secret replaced by ``mark``; other documents stay as they are.
+
+    ``key`` is the column of ``docs`` that the findings name as ``doc_id``.  Rows without
+    a key stay as they are, so give one that every row has.
+    """
     own = (
         findings.where("is_secret")
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("key"))
         .agg(F.collect_set(F.struct(F.length("secret").alias("size"), "secret")).alias("secrets"))
     )
     longest_first = F.sort_array("secrets", asc=False)
     clean = F.aggregate(
         longest_first, F.col("row.text"), lambda text, found: F.replace(text, found["secret"], F.lit(mark))
     )
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(own, "doc_id", "left")
+    rows = docs.select(F.col(key).alias("key"), F.struct(*docs.columns).alias("row")).join(own, "key", "left")
     text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean)
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

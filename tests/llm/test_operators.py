@@ -245,3 +245,23 @@ def test_pipeline_keeps_documents_whole(spark, data_root):
     tokens = corpus_pipeline.run(spark, folder)
     texts = bytebpe.decode(tokens, tokenizer_text()).select("doc_id", "text")
     assert sorted(texts.collect()) == sorted(docs.select("doc_id", "text").collect())
+
+
+def test_pipeline_drops_and_masks_rows_without_an_id_or_with_a_shared_one(spark, tmp_path):
+    """Texts and credentials are made up for the test."""
+    rng = random.Random(5)
+    prose = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(6)]
+    key = "".join(rng.choices("0123456789abcdef", k=36))
+    spark.createDataFrame([(1, prose[0])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def after(stage, rows):
+        table = spark.createDataFrame([(i, t, "s", 0) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, table, str(tmp_path)).collect()), key=str)
+
+    rows = [(None, prose[0]), (None, prose[1]), (7, prose[0]), (7, prose[2])]
+    assert after(corpus_pipeline.drop_benchmark_texts, rows) == [(7, prose[2]), (None, prose[1])]
+    rows = [(None, prose[1]), (4, prose[1]), (None, prose[3]), (None, prose[3]), (5, prose[4]), (5, prose[4]), (5, prose[5])]
+    kept = [(4, prose[1]), (5, prose[4]), (5, prose[5]), (None, prose[3])]
+    assert after(corpus_pipeline.keep_one_of_near_copies, rows) == sorted(kept, key=str)
+    rows = [(None, f'token = "{key}"'), (3, "plain"), (3, f'token = "{key}"')]
+    assert after(corpus_pipeline.mask_secrets, rows) == [(3, "plain"), (3, 'token = "[secret]"'), (None, 'token = "[secret]"')]
