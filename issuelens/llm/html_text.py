@@ -9,8 +9,8 @@ around the clusters is the article, and all its lines belong to it, short headin
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +30,24 @@ ASIDE = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object option script select"
     " style svg template textarea title".split()
 )
-# Words in a class, id or role that mark an element as no part of the article.
+# Classes, ids and roles that mark an element as no part of the article, unless it holds the main text.
 MARKS = frozenset(
     "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary"
     " contentinfo cookie cookies consent disqus footer masthead menu nav navbar navigation newsletter"
     " notice popup promo promoted promotion related search share sharing sidebar social sponsor sponsored"
     " subscribe toolbar widget".split()
 )
+# Readers' words can outweigh the article and still are none of it.
+TALK = frozenset(("comment", "comments", "disqus"))
 SPREAD = 1.0  # of the Gaussian, in lines
 REACH = 3
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page: text, number of tags and the elements around it."""
+    """Collects the lines of a page: text, number of tags and the elements around it.
+
+    The text is in pieces, each with the numbers of the marked elements it is in.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -50,15 +55,16 @@ class _Lines(HTMLParser):
         self.hidden = 0  # open elements that hold no article text
         self.hides: list[bool] = []
         self.count = 0
-        self.text: list[str] = []
+        self.marks: tuple[int, ...] = ()  # numbers of the open marked elements
+        self.talk: set[int] = set()
+        self.text: list[tuple[str, tuple[int, ...]]] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
+        self.lines: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[tuple[str, int], ...]]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
+        if any(piece and not piece.isspace() for piece, _ in self.text):
             around = tuple(x for x in self.open if x[0] in CONTAINERS)
-            self.lines.append((text, self.tags, around))
+            self.lines.append((self.text, self.tags, around))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag, attrs) -> None:
@@ -67,19 +73,22 @@ class _Lines(HTMLParser):
             if self.open and self.open[-1][0] == tag == "p":
                 self._close(len(self.open) - 1)
         elif tag == "br":
-            self.text.append("\n")
+            self.text.append(("\n", ()))
         self.tags += 1
         if tag in VOID:
             return
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
         inside = any(t in ARTICLES for t, _ in self.open)
         hides = (
             tag in ASIDE
             or (tag == "header" and not inside)
             or any(k == "hidden" for k, _ in attrs)
-            or (tag not in ("html", "body") and not MARKS.isdisjoint(re.split("[^a-z]+", named)))
         )
         self.count += 1
+        if tag not in ("html", "body") and not MARKS.isdisjoint(named):
+            self.marks += (self.count,)
+            if not TALK.isdisjoint(named):
+                self.talk.add(self.count)
         self.open.append((tag, self.count))
         self.hides.append(hides)
         self.hidden += hides
@@ -100,11 +109,12 @@ class _Lines(HTMLParser):
 
     def _close(self, i: int) -> None:
         self.hidden -= sum(self.hides[i:])
+        self.marks = tuple(m for m in self.marks if m < self.open[i][1])
         del self.open[i:], self.hides[i:]
 
     def handle_data(self, data) -> None:
         if not self.hidden:
-            self.text.append(data)
+            self.text.append((data, self.marks))
 
 
 def _smooth(ratios: np.ndarray) -> np.ndarray:
@@ -113,30 +123,63 @@ def _smooth(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(ratios, weights / weights.sum())[REACH : REACH + len(ratios)]
 
 
+def _dense(lines) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of the lines, and which of them are in clusters of much text."""
+    sizes = np.array([len(text) for text, _, _ in lines], float)
+    smooth = _smooth(sizes / np.array([1 + tags for _, tags, _ in lines]))
+    return sizes, smooth >= min(smooth.std(), smooth.max())
+
+
+def _shown(page: _Lines) -> set[int]:
+    """The marked elements that hold most of the clustered text, which is the article then."""
+    joined = [("".join(piece for piece, _ in pieces), tags, around) for pieces, tags, around in page.lines]
+    _, dense = _dense(joined)
+    clustered = []
+    for i in np.flatnonzero(dense):
+        pieces, _, around = page.lines[i]
+        inside = any(tag in ARTICLES for tag, _ in around)
+        for piece, marks in pieces:
+            clustered.append((len(piece.strip()), marks, inside))
+    # Comments, and what stands beside an article, count only if there is nothing else.
+    if any(size and inside and page.talk.isdisjoint(marks) for size, marks, inside in clustered):
+        clustered = [c for c in clustered if c[2]]
+    clustered = [c for c in clustered if c[0] and page.talk.isdisjoint(c[1])] or clustered
+    held: dict[int, int] = {}
+    for size, marks, _ in clustered:
+        for mark in marks:
+            held[mark] = held.get(mark, 0) + size
+    half = sum(size for size, _, _ in clustered) / 2
+    return {mark for mark, size in held.items() if size > half}
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
+    page = _Lines()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    if not page.lines:
+        return ""
+    shown = _shown(page) if any(marks for pieces, _, _ in page.lines for _, marks in pieces) else set()
+    lines = []
+    for pieces, tags, around in page.lines:
+        text = " ".join("".join(piece for piece, marks in pieces if shown.issuperset(marks)).split())
+        if text:
+            lines.append((text, tags, around))
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines], float)
-    smooth = _smooth(sizes / np.array([1 + tags for _, tags, _ in lines]))
-    dense = smooth >= min(smooth.std(), smooth.max())
-    # The smallest element that holds most of the clustered text, or the article it is in.
+    sizes, dense = _dense(lines)
     held: dict[tuple[str, int], float] = {}
     for (_, _, around), size in ((lines[i], sizes[i]) for i in np.flatnonzero(dense)):
         for element in around:
             held[element] = held.get(element, 0.0) + size
-    most = [e for e, size in held.items() if size >= 0.7 * sizes[dense].sum()]
-    if not most:
+    # An article element with most of the clustered text, or the smallest element with all of it.
+    total = sizes[dense].sum()
+    articles = [e for e, size in held.items() if e[0] in ARTICLES and size >= 0.7 * total]
+    whole = [e for e, size in held.items() if size >= total]
+    if not articles and not whole:
         return "\n".join(text for text, _, _ in lines)
-    region = max(most, key=lambda element: element[1])
-    path = next(around for _, _, around in lines if region in around)
-    articles = [e for e in path[: path.index(region) + 1] if e[0] in ARTICLES]
-    region = articles[0] if articles else region
+    region = min(articles, key=itemgetter(1)) if articles else max(whole, key=itemgetter(1))
     return "\n".join(text for text, _, around in lines if region in around)
 
 

@@ -221,6 +221,21 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_page_text_is_whole_whatever_the_classes_say():
+    one, two, three = ("A sentence that is long enough to be prose, number %d of the page. " % i * 3 for i in range(3))
+    article = "\n".join(t.strip() for t in (one, two, three))
+    body = f"<p>{one}</p><p>{two}</p><p>{three}</p>"
+    menu = "<nav><a href=/>Home</a></nav><div class='ad'>Buy</div>"
+    for page in (
+        f"{menu}<article class='post tag-cookies'>{body}</article>",
+        f"{menu}<div class='layout has-sidebar'>{body}</div>",
+        f"{menu}<div class='notice'>{body}<div class='share'>Send</div></div>",
+        f"{menu}<article>{body}</article><div class='comments'>{'<p>Nice words, and many of them. ' * 60}</div>",
+        f"{menu}<div><p>{one}</p><div class='body'><p>{two}</p><p>{three}</p></div></div>",
+    ):
+        assert html_text.main_text(f"<html><body>{page}</body></html>") == article
+
+
 def test_license_notices(spark, docs):
     text = "Words.\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License. No license to kill"
     table = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
