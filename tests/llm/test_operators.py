@@ -208,6 +208,24 @@ def test_personal_data(spark, docs, texts, empty):
     assert personal_data.find_personal_data(spark, empty).count() == 0
 
 
+def test_wider_forms_of_personal_data_are_added(spark):
+    """Addresses and numbers here are made up for the test."""
+    wider = {
+        "email": ["john (at) example (dot) com", "ann.lee[at]example.org"],
+        "ip": ["192 . 168 . 1 . 10"],
+        "card": ["4111.1111.1111.1111"],
+        "phone": ["(212) 555-0100", "212-555-0100"],
+    }
+    rows = [(kind, own) for kind, forms in wider.items() for own in forms]
+    others = ["Meet them (at) noon. Then eat", "1. 2. 3. 4", "4111.1111.1111.1112", "12.345.678", "2021-2022-2023"]
+    texts = [f"You can use {own} for this." for own in [*(own for _, own in rows), *others]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.find_personal_data(spark, table).collect()}
+    found = [[(personal_data.KINDS[s.kind], t[s.start : s.end]) for s in got[i].spans] for i, t in enumerate(texts)]
+    assert found == [[row] for row in rows] + [[] for _ in others]
+    assert not any(r.base for r in got.values())
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <main><article><header><h1>A &amp; B</h1></header><p>First <b>bold</b>
