@@ -1,13 +1,15 @@
 """Finds credentials in texts and drops false alarms with a random forest.
 
-Long runs of letters and digits are candidates.  Labelled findings train the
-forest on the candidate's length, its changes between kinds of character, how much
+Long runs of letters and digits are candidates, and so is every value assigned to the
+name of a credential.  Labelled findings train the forest on the candidate's length, its changes between kinds of character, how much
 of it dictionary words cover, the document's path and the neighbouring words.
 Everything runs as Spark SQL expressions and Spark's own forest.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,14 +18,28 @@ from pyspark.sql import functions as F
 
 from issuelens.llm.scratch import Scratch
 
+CREDENTIAL = (
+    r"(?i)(token|secret|passw(or)?d|passwd|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key"
+    r"|auth(?!or(?!iz))|credential)"
+)
+# The name of a credential, the rest of a longer name, and a sign of assignment.
+ASSIGNED = rf"""{CREDENTIAL}[\w-]{{0,20}}["'`\]]{{0,2}}[ \t]{{0,4}}(=>|:=|[=:])[ \t]{{0,4}}"""
+# Short tests come first: few places follow such a sign.
+VALUE = "|".join(
+    [
+        *(
+            rf"(?<=[=:>][ \t]{{0,4}}{q})(?<={ASSIGNED}{q})(?!{q})[^\n]+?(?<!\\)(?={q})"
+            for q in ('"', "'", "`")
+        ),
+        rf"""(?<=[=:>][ \t]{{0,4}})(?<={ASSIGNED})[^\s"'`=>:][^\s"'`]*(?<![,;.)}}\]])""",
+    ]
+)
 # A whole run of at least 16 characters with a digit among them.
 RUN = r"[A-Za-z0-9+/_\-]"
-CANDIDATE = rf"(?<!{RUN})(?={RUN}{{16}}){RUN}*[0-9]{RUN}*"
+CANDIDATE = rf"{VALUE}|(?<!{RUN})(?={RUN}{{16}}){RUN}*[0-9]{RUN}*"
 AROUND = 48
 LABELLED = 20_000
-
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|passwd|api[_-]?key|access[_-]?key|auth|credential)"
-ASSIGNED = r"""[=:]\s*["'`]?$"""
+EXAMPLES = 2_000
 TEST_PATH = r"(?i)(^|[/_.-])(tests?|examples?|fixtures?|samples?|docs?|mocks?)([/_.-]|$)"
 # Words that names, paths and placeholders are made of.
 DICTIONARY = (
@@ -52,7 +68,10 @@ FEATURES = {
     "test_path": f"cast(path rlike '{TEST_PATH}' as int)",
     "path_depth": "length(path) - length(replace(path, '/', ''))",
     "credential_before": f"cast(before rlike '{CREDENTIAL}' as int)",
-    "assigned": "cast(before rlike '[=:][ ]*.?$' as int)",
+    "assigned": "cast(before rlike '[=:]>?[ \\t]*.?$' as int)",
+    "letters": "cast(secret rlike '^[A-Za-z_ -]+$' as int)",
+    "spaces": "length(secret) - length(replace(secret, ' ', ''))",
+    "code": "cast(secret rlike '[(<{$]|^[A-Za-z_]+([.][A-Za-z_]+)+$' as int)",
     "quoted": "cast(before rlike '.*[\"`]$' and after rlike '^[\"`].*' as int)",
 }
 FINDINGS = ["doc_id", "path", "start", "secret", "before", "after"]
@@ -88,20 +107,69 @@ def candidates(docs: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("row").orderBy("at")
     size = F.length("secret")
     placed = found.withColumn("start", F.sum(F.col("gap") + size).over(so_far) - size).select(*FINDINGS)
+    return _measured(placed)
+
+
+def _measured(placed: DataFrame, *more: str) -> DataFrame:
     shaped = placed.withColumn(
         "shape",
         F.expr("regexp_replace(regexp_replace(regexp_replace(secret, '[0-9]', '0'), '[a-z]', 'a'), '[A-Z]', 'A')"),
     )
-    return shaped.select(*FINDINGS, *[F.expr(e).cast("double").alias(f) for f, e in FEATURES.items()])
+    return shaped.select(*FINDINGS, *[F.expr(e).cast("double").alias(f) for f, e in FEATURES.items()], *more)
+
+
+def examples(spark: SparkSession) -> DataFrame:
+    """Generated labelled findings: passwords and keys, and words and code in their places.
+
+    Corpora rarely have enough short passwords to learn from.
+    """
+    rng = random.Random(7)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+
+    def word() -> str:
+        return "".join(rng.choices(lower, k=rng.randint(4, 8)))
+
+    def secret() -> str:
+        kind = rng.randrange(4)
+        if kind == 0:
+            return rng.choice([word(), word().capitalize()]) + "".join(rng.choices(digits, k=rng.randint(2, 5)))
+        if kind == 1:
+            return "".join(rng.choices(lower + lower.upper() + digits + "!@#%&*?", k=rng.randint(8, 20)))
+        if kind == 2:
+            return "".join(rng.choices(lower + lower.upper(), k=rng.randint(16, 48)))
+        return "".join(rng.choices(digits + "abcdef", k=rng.randint(8, 64)))
+
+    def other() -> str:
+        kind = rng.randrange(4)
+        if kind == 0:
+            return rng.choice([word(), rng.choice(DICTIONARY)])
+        if kind == 1:
+            return rng.choice([f"{word()}.{word()}", f"{word()}({word()})", f"${{{word()}}}", f"<{word()}>", f"{word()}()"])
+        if kind == 2:
+            return rng.choice("-_ ").join(rng.choices(DICTIONARY, k=rng.randint(2, 4)))
+        return rng.choice(["null", "none", "true", "false", "undefined", "required", "string", "changeme"])
+
+    rows = []
+    for i in range(EXAMPLES):
+        name = rng.choice(["password", "passwd", "secret", "api_key", "token", "DB_PASSWORD", "access_key", "auth"])
+        quote = rng.choice(["", '"', "'"])
+        before = f"{word()} {name}{rng.choice([' = ', '=', ': '])}{quote}"
+        path = rng.choice(["", f"src/{word()}.py", f"{word()}/{word()}/{word()}.yml", word()])
+        rows.append((-1, path, len(before), secret() if i % 2 else other(), before, quote + "\n", float(i % 2)))
+    columns = "doc_id long, path string, start long, secret string, before string, after string, label double"
+    return _measured(spark.createDataFrame(rows, columns), "label")
 
 
 def seed_labels(found: DataFrame) -> DataFrame:
     """Labelled findings for a corpus that has none: only the clear cases get a label.
 
-    A varied value assigned to the name of a credential is one; numbers, and
+    A varied value with digits assigned to the name of a credential is one; numbers, and
     names made of dictionary words, are none.
     """
-    is_secret = F.expr("credential_before = 1 and assigned = 1 and digits < 1 and length * characters >= 8")
+    is_secret = F.expr(
+        "credential_before = 1 and assigned = 1 and digits > 0 and digits < 1 and code = 0 and spaces = 0"
+        " and length * characters >= 8"
+    )
     is_none = F.expr("credential_before = 0 and (digits = 1 or dictionary >= 0.5 or changes <= 0.2)")
     label = F.when(is_secret, 1.0).when(is_none, 0.0)
     return found.withColumn("label", label).where("label is not null")
@@ -115,19 +183,22 @@ def find_secrets(
     ``docs`` needs ``doc_id``, ``path`` and ``text``; other columns are
     ignored, and null or empty texts hold nothing.  ``labelled`` has the columns of
     ``candidates`` and a ``label`` of 1 or 0; without it ``seed_labels``
-    gives them.  The forest is fitted on at most ``LABELLED`` of these rows, picked by
+    and ``examples`` give them.  The forest is fitted on at most ``LABELLED`` of these rows, picked by
     hash, and applied to every candidate.  If they are all of one kind no
     forest can be fitted, and a candidate has the probability of its seed label, or 0.
     """
     scratch = Scratch(spark, "secret-scan")
     found = scratch.store(candidates(docs))
     given = seed_labels(found) if labelled is None else labelled
-    sample = scratch.store(
+    sample = (
         given.select(*FEATURES, "label", F.xxhash64("secret", "before").alias("pick"))
         .orderBy("pick", *FEATURES)
         .limit(LABELLED)
         .drop("pick")
     )
+    if labelled is None:
+        sample = sample.union(examples(spark).select(*FEATURES, "label"))
+    sample = scratch.store(sample)
     if len(sample.select("label").distinct().collect()) < 2:
         sure = seed_labels(found).select(*FINDINGS, "label").distinct()
         judged = found.join(sure, FINDINGS, "left").withColumn(
@@ -149,14 +220,26 @@ def redact(docs: DataFrame, findings: DataFrame, mark: str = "[secret]", key: st
     ``key`` is the column of ``docs`` that the findings name as ``doc_id``.  Rows without
     a key stay as they are, so give one that every row has.
     """
+    found = F.struct("start", F.length("secret").alias("size"), "secret")
     own = (
-        findings.where("is_secret")
-        .groupBy(F.col("doc_id").alias("key"))
-        .agg(F.collect_set(F.struct(F.length("secret").alias("size"), "secret")).alias("secrets"))
+        findings.where("is_secret").groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(found).alias("secrets"))
+    )
+    # From the last place to the first, so that places stay right; then long ones wherever they are repeated.
+    placed = F.aggregate(
+        F.sort_array("secrets", asc=False),
+        F.col("row.text"),
+        lambda text, one: F.when(
+            F.substring(text, one["start"].cast("int") + 1, one["size"]) == one["secret"],
+            F.overlay(text, F.lit(mark), one["start"].cast("int") + 1, one["size"]),
+        ).otherwise(text),
+    )
+    long = F.transform(
+        F.filter("secrets", lambda one: one["size"] >= 16), lambda one: F.struct(one["size"], one["secret"])
     )
-    longest_first = F.sort_array("secrets", asc=False)
     clean = F.aggregate(
-        longest_first, F.col("row.text"), lambda text, found: F.replace(text, found["secret"], F.lit(mark))
+        F.sort_array(F.array_distinct(long), asc=False),
+        placed,
+        lambda text, one: F.replace(text, one["secret"], F.lit(mark)),
     )
     rows = docs.select(F.col(key).alias("key"), F.struct(*docs.columns).alias("row")).join(own, "key", "left")
     text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean)

@@ -194,6 +194,25 @@ def test_secrets_are_told_from_other_runs(spark, empty):
     assert secret_scan.find_secrets(spark, no_path).count() == 0
 
 
+def test_short_odd_and_letter_only_secrets_are_found_and_masked(spark):
+    """All credentials here are made up for the test."""
+    secrets = ["hunter2024", "P@ssw0rd!2024", "qWmZkRtYpLsXvBnHgJdFcTqa"]
+    texts = [
+        f'password = "{secrets[0]}" for hunter2024x',
+        f"DB_PASSWORD={secrets[1]}\nnext",
+        f"{{'api_key': '{secrets[2]}'}}",
+        "password: required",
+        "token = get_token(request)",
+        'author: Johnathan, password = ""',
+    ]
+    table = spark.createDataFrame([(i, "", t) for i, t in enumerate(texts)], "doc_id long, path string, text string")
+    found = secret_scan.find_secrets(spark, table).cache()
+    assert {r.doc_id: r.secret for r in found.where("is_secret").collect()} == dict(enumerate(secrets))
+    masked = [r.text for r in secret_scan.redact(table, found).orderBy("doc_id").collect()]
+    assert masked[0] == 'password = "[secret]" for hunter2024x'
+    assert masked[1:] == [t.replace(s, "[secret]") for t, s in zip(texts[1:3], secrets[1:])] + texts[3:]
+
+
 def test_personal_data(spark, docs, texts, empty):
     """Addresses and numbers here are made up for the test."""
     text = "a.b@c.d_e@f.gh 999.1.2.3 1.2.3.4.5.6.7.8, 4111 1111 1111 1111, +1 (212) 555-0100. @x.y " + "9" * 5000
