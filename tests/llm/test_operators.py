@@ -285,6 +285,24 @@ def test_license_notices(spark, docs):
     assert license_scan.scan(docs).count() == 0
 
 
+def test_license_headers_and_full_texts():
+    words = {name: license_scan.WORD.findall(text.lower()) for name, text in license_scan.TEMPLATES.items()}
+    gnu = """This program is free software: you can redistribute it and/or modify it
+    under the terms of the GNU General Public License as published by the Free Software Foundation, either
+    version 3 of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: * Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. * Redistributions in binary form must reproduce the
+    above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution. * Neither the name of Example Inc. nor the names of its contributors may
+    be used to endorse or promote products derived from this software without specific prior written permission."""
+    cases = {"GPL-3.0 header": gnu, "BSD-3-Clause conditions": bsd, "GPL header": gnu[74:180]}
+    cases |= {name: text for name, text in license_scan.TEMPLATES.items() if name.endswith(" text")}
+    for name, text in cases.items():
+        got = license_scan.notices(f"Some words of the author. {text} And the code of it.", words, 0.8)
+        assert name in [n for n, *_ in got], (name, got)
+
+
 def test_pipeline_keeps_documents_whole(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
