@@ -1,14 +1,10 @@
 """Joins documents whose sets of word n-grams have a high Jaccard similarity.
 
-The documents are the rows of a sparse matrix and the n-grams its columns, and
-two rows' product is their number of common n-grams.  The product is taken in
-blocks of columns.  Columns are ordered from rare to frequent; two sets that
-are similar enough must meet in the leading columns of each, so the first
-block, made of those columns only, finds every pair worth adding up.  A pair is
-discarded when the sizes of its sets, or its overlap in the first block together
-with the columns that follow, cannot reach the overlap it needs.  So it also has
-to meet in several leading columns, and is looked for only where enough of them
-follow.  The remaining columns are added up for the surviving pairs only.
+N-grams are the columns of a document, ordered from rare to frequent.  Two sets that
+are similar enough must meet in the leading columns of each, so a join on these
+columns finds every pair worth comparing.  A pair is discarded when the sizes of its
+sets, or its common leading columns together with the columns that follow, cannot
+reach the overlap it needs.  The full sets of the surviving pairs are then intersected.
 
 A column with very many documents never gives all its pairs.  Each of its
 documents is first compared with one head document, which joins the copies of
