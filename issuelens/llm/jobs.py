@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from issuelens.llm import (
     bytebpe,
+    centroids,
     decontaminate,
     html_text,
     jaccard_join,
     license_scan,
+    passages,
     personal_data,
     quality_rules,
+    resampling,
     secret_scan,
     substring_dedup,
     tokenfiles,
@@ -113,3 +116,24 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return html_text.extract(read_table(spark, data_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector, with a digest of the cluster's centroid."""
+    clustered = centroids.cluster(spark, read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn to resemble the benchmark texts, with the weights of all documents."""
+    drawn = resampling.resample(
+        spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without passages of 35 words that occur elsewhere too."""
+    left = passages.remove_repeats(spark, read_table(spark, data_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2(F.col("kept").cast("binary"), 256)).drop("kept")
