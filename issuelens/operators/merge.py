@@ -30,13 +30,14 @@ RAW_REPO_COLUMNS = [
 
 
 def issue_order() -> list[Column]:
-    """Latest load first, then most comments, latest close text, then state and title."""
+    """Latest load first, then most comments, latest close text, state, title, earliest creation."""
     return [
         instant("loaded_at").desc_nulls_last(),
         F.col("comments").desc_nulls_last(),
         F.col("closed_at").desc_nulls_last(),
         F.col("state").asc_nulls_last(),
         F.col("title").asc_nulls_last(),
+        instant("created_at").asc_nulls_last(),
     ]
 
 

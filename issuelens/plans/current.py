@@ -52,7 +52,8 @@ where id is not null and repo is not null
 qualify row_number() over (
   partition by repo, id
   order by cast(loaded_at as timestamptz) desc nulls last, comments desc nulls last,
-           closed_at desc nulls last, state asc nulls last, title asc nulls last) = 1
+           closed_at desc nulls last, state asc nulls last, title asc nulls last,
+           cast(created_at as timestamptz) asc nulls last) = 1
 """
 
 CURRENT_REPOS_SQL = """

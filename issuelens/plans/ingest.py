@@ -53,7 +53,6 @@ def land_from_api(
     data_dir: str,
     repos: str,
     base_url: str,
-    token: str,
     formats: tuple[str, str] = ("tracker_issue_pages", "tracker_repo_bodies"),
     **options: str,
 ) -> dict[str, int]:
@@ -62,14 +61,13 @@ def land_from_api(
     One task per repository for each resource.  The landings are appended as
     new files of ``issue_pages.parquet`` and ``repo_bodies.parquet``, which the
     batch ingest reads and the streaming ingest picks up as they appear.
-    ``formats`` names the two registered sources to read from.  Returns the
-    landings written by this call, per table.
+    ``formats`` names the two registered sources to read from; ``options`` are theirs, among
+    them the place of the token.  Returns the landings written by this call, per table.
     """
     tracker_api.register(spark)
     landed = {}
     for name, fmt in zip(("issue_pages", "repo_bodies"), formats):
         reader = spark.read.format(fmt).option("repos", repos).option("base_url", base_url)
-        reader = reader.option("token", token)
         for key, value in options.items():
             reader = reader.option(key, str(value))
         seen = Observation(f"landed_{name}")

@@ -16,8 +16,11 @@ the compacted file covering the most files and then only
 the manifest files it does not name, so a read opens a bounded number of
 files however many loads (or stream batches) have published.  Naming the
 covered files, rather than a cut-off run id, keeps this exact when loads
-commit out of order.  Nothing is ever deleted here: old runs and manifest
-files stay until an operator prunes them.
+commit out of order.
+
+Old runs stay readable, as a DataFrame may still read them.  A ``Replacement`` deletes
+those that it wrote itself once they are superseded and nobody holds them;
+``superseded_runs`` lists what earlier jobs have left.
 """
 
 from __future__ import annotations
@@ -25,12 +28,15 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_published"
 COMPACTED = "compact-"
+READERS = "_readers"
 # Uncovered manifest files that trigger writing a new compacted file.
 COMPACT_EVERY = 32
 MANIFEST_SCHEMA = "run_id string, table_name string, row_count long, published_at timestamp"
@@ -61,12 +67,15 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def commit(spark: SparkSession, root: str, run_id: str, counts: dict[str, int]) -> None:
-    """Publish the tables a load wrote, all at once."""
+def commit(
+    spark: SparkSession, root: str, run_id: str, counts: dict[str, int], note: dict | None = None
+) -> None:
+    """Publish the tables a load wrote, all at once; ``note`` is kept in their records."""
     stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
     text = "".join(
         json.dumps(
             {"run_id": run_id, "table_name": name, "row_count": int(n), "published_at": stamp}
+            | ({"note": note} if note else {})
         )
         + "\n"
         for name, n in counts.items()
@@ -162,12 +171,21 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
+def current_record(spark: SparkSession, root: str, table: str) -> dict | None:
+    """The record of the newest published run of ``table``; None if there is none."""
+    mine = [r for r in records(spark, root) if r["table_name"] == table]
+    return max(
+        mine,
+        key=lambda r: (_dt.datetime.fromisoformat(r["published_at"]), r["run_id"]),
+        default=None,
+    )
+
+
 def current_run(spark: SparkSession, root: str, table: str) -> str:
     """The newest published run of ``table``."""
-    mine = [r for r in records(spark, root) if r["table_name"] == table]
-    if not mine:
+    newest = current_record(spark, root, table)
+    if newest is None:
         raise FileNotFoundError(f"no published run of {table} under {root}")
-    newest = max(mine, key=lambda r: (_dt.datetime.fromisoformat(r["published_at"]), r["run_id"]))
     return newest["run_id"]
 
 
@@ -184,3 +202,77 @@ def save_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> Data
     """Publish one table and return the run just written, as read back from storage."""
     run_id, _ = publish(spark, root, {name: df})
     return spark.read.parquet(run_path(root, name, run_id))
+
+
+def superseded_runs(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Folders of older runs of ``table`` that are still in storage, for clean-up by its owner."""
+    newest = current_run(spark, root, table)
+    fs, folder = _file_system(spark, f"{root.rstrip('/')}/{table}")
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    runs = {r["run_id"] for r in records(spark, root) if r["table_name"] == table} - {newest}
+    return sorted(run_path(root, table, run) for run in runs if f"run={run}" in names)
+
+
+def _holders(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{READERS}/{table}"
+
+
+@contextmanager
+def held_table(spark: SparkSession, root: str, table: str) -> Iterator[DataFrame]:
+    """The current snapshot of ``table``, which no replacement deletes before the block ends.
+
+    A reader that dies inside the block leaves its mark, and with it the copy.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, folder = _file_system(spark, _holders(root, table))
+    while True:
+        run = current_run(spark, root, table)
+        mark = jvm.org.apache.hadoop.fs.Path(folder, f"{run}.{uuid.uuid4().hex}")
+        fs.create(mark, False).close()
+        # A replacement looks for marks after its commit, so a run that is still current is safe.
+        if current_run(spark, root, table) == run:
+            break
+        fs.delete(mark, False)
+    try:
+        yield spark.read.parquet(run_path(root, table, run))
+    finally:
+        fs.delete(mark, False)
+
+
+class Replacement:
+    """Publishes one full copy of a table after the other and deletes the superseded ones.
+
+    It only deletes copies that it wrote itself, and none that a reader holds; such
+    a copy goes with a later replacement.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str) -> None:
+        self.spark, self.root, self.table = spark, root, table
+        self.written: list[str] = []
+
+    def publish(self, df: DataFrame, note: dict | None = None) -> int:
+        """Replace the table by ``df``; if that fails, the previous copy stays the current one."""
+        run_id = new_run_id()
+        try:
+            rows = write_table(self.root, self.table, df, run_id)
+        except Exception:
+            self._delete(run_id)
+            raise
+        commit(self.spark, self.root, run_id, {self.table: rows}, note)
+        held = self._held()
+        spared = [run for run in self.written if run in held]
+        for run in self.written:
+            if run not in held:
+                self._delete(run)
+        self.written = [*spared, run_id]
+        return rows
+
+    def _held(self) -> set[str]:
+        fs, folder = _file_system(self.spark, _holders(self.root, self.table))
+        if not fs.exists(folder):
+            return set()
+        return {s.getPath().getName().rsplit(".", 1)[0] for s in fs.listStatus(folder)}
+
+    def _delete(self, run_id: str) -> None:
+        fs, folder = _file_system(self.spark, run_path(self.root, self.table, run_id))
+        fs.delete(folder, True)

@@ -12,11 +12,15 @@ Options (all text, as Spark passes them):
 
 * ``repos`` - comma-separated ``owner/name`` list, parsed like a tracked list;
 * ``base_url`` - API root, e.g. ``https://api.example.com``;
-* ``token`` - bearer token; required, since anonymous calls are rate-limited;
+* ``token_file`` or ``token_env`` - a file, or an environment variable of the executors, with
+  the bearer token; one is required, since anonymous calls are rate-limited;
 * ``max_pages`` (3), ``per_page`` (100), ``timeout`` seconds (30);
 * ``headers`` - extra request headers as a JSON object;
 * ``run_id_base`` - first run id; each repository's run is this plus its
   position in the list (default: from the start time).
+
+Only the place of the token is an option.  Each task reads the token there when it
+starts its requests, so the token is in no query plan, row, log or setting of Spark.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from __future__ import annotations
 import datetime as _dt
 import http.client
 import json
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -54,29 +59,43 @@ class _Reader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.repos = parse_repo_list(options.get("repos", ""))
         self.base_url = options.get("base_url", "").rstrip("/")
-        self.token = options.get("token")
+        self.token_file = options.get("token_file")
+        self.token_env = options.get("token_env")
         if not self.base_url:
             raise ValueError("option base_url is required")
-        if not self.token:
-            raise ValueError("option token is required")
+        if "token" in options:
+            raise ValueError("name a token_file or token_env; an option would show the token in query plans")
+        if not (self.token_file or self.token_env):
+            raise ValueError("option token_file or token_env is required")
         self.timeout = float(options.get("timeout", "30"))
         self.headers = json.loads(options.get("headers", "{}"))
 
     def partitions(self) -> list[RepoPartition]:
         return [RepoPartition(i, repo) for i, repo in enumerate(self.repos)]
 
+    def token(self) -> str:
+        """The token, read anew so that the pickled reader never holds it."""
+        if self.token_file:
+            with open(self.token_file, encoding="utf-8") as held:
+                token = held.read().strip()
+        else:
+            token = os.environ.get(self.token_env, "").strip()
+        if not token:
+            raise ValueError(f"no token in {self.token_file or self.token_env}")
+        return token
+
     def request_headers(self) -> dict[str, str]:
         return {
             "Accept": "application/json",
             **self.headers,
-            "Authorization": f"Bearer {self.token}",
+            "Authorization": f"Bearer {self.token()}",
         }
 
-    def fetch(self, url: str) -> tuple[int, str]:
+    def fetch(self, url: str) -> tuple[int | None, str | None]:
         """One GET: the status and the body text, whatever the status.
 
         A request without an answer, as after a time-out or a refused connection, has
-        status 0 and the reason as its body.
+        neither.
         """
         req = urllib.request.Request(url, headers=self.request_headers())
         try:
@@ -84,8 +103,8 @@ class _Reader(DataSourceReader):
                 return resp.status, resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
-        except (OSError, http.client.HTTPException) as err:
-            return 0, f"{type(err).__name__}: {err}"
+        except (OSError, http.client.HTTPException):
+            return None, None
 
 
 def _now() -> _dt.datetime:

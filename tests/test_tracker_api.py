@@ -6,6 +6,7 @@ import json
 from urllib.parse import parse_qs, urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from helpers import rows
 from issuelens.operators import landings
@@ -81,6 +82,16 @@ def made_up_sources():
     return PagesSource, ReposSource
 
 
+TOKEN = "made-up-token"
+
+
+@pytest.fixture(scope="module")
+def token_file(tmp_path_factory):
+    path = tmp_path_factory.mktemp("credentials") / "token"
+    path.write_text(f"{TOKEN}\n")
+    return str(path)
+
+
 @pytest.fixture(scope="module")
 def sources(spark):
     pages, repos = made_up_sources()
@@ -96,13 +107,13 @@ def read(spark, fmt, **options):
     return reader.load()
 
 
-def test_issue_pages_follow_the_page_loop(spark, sources):
+def test_issue_pages_follow_the_page_loop(spark, sources, token_file):
     got = read(
         spark,
         "made_up_issue_pages",
         repos=" a/a, b/b ,\tc/c,",
         base_url="https://tracker.invalid",
-        token="made-up-token",
+        token_file=token_file,
         run_id_base="100",
     )
     assert got.rdd.getNumPartitions() == 3
@@ -121,13 +132,13 @@ def test_issue_pages_follow_the_page_loop(spark, sources):
     assert bad.count() == 0
 
 
-def test_repo_bodies_land_every_response(spark, sources):
+def test_repo_bodies_land_every_response(spark, sources, token_file):
     got = read(
         spark,
         "made_up_repo_bodies",
         repos="a/a,b/b",
         base_url="https://tracker.invalid",
-        token="made-up-token",
+        token_file=token_file,
     )
     assert rows(got.select("repo", "status").collect()) == rows([("a/a", 200), ("b/b", 404)])
     repos, bad = landings.repo_snapshot(got)
@@ -137,12 +148,58 @@ def test_repo_bodies_land_every_response(spark, sources):
     )
 
 
-def test_token_is_required():
+def test_a_place_of_the_token_is_required(monkeypatch):
+    options = {"repos": "a/a", "base_url": "https://tracker.invalid"}
     with pytest.raises(ValueError):
-        tracker_api.IssuePagesReader({"repos": "a/a", "base_url": "https://tracker.invalid"})
+        tracker_api.IssuePagesReader(options)
+    with pytest.raises(ValueError, match="token_file or token_env"):
+        tracker_api.IssuePagesReader({**options, "token": TOKEN})
+    reader = tracker_api.IssuePagesReader({**options, "token_env": "MADE_UP_TOKEN"})
+    with pytest.raises(ValueError, match="no token in MADE_UP_TOKEN"):
+        reader.request_headers()
+    monkeypatch.setenv("MADE_UP_TOKEN", TOKEN)
+    assert reader.request_headers()["Authorization"] == f"Bearer {TOKEN}"
+
+
+def test_the_token_is_in_no_row_log_or_plan(spark, sources, token_file, capfd):
+    spark.sparkContext.setLogLevel("INFO")
+    try:
+        got = read(
+            spark,
+            "made_up_issue_pages",
+            repos="a/a,b/b",
+            base_url="https://tracker.invalid",
+            token_file=token_file,
+        )
+        rows_ = got.collect()
+        got.explain("extended")
+    finally:
+        spark.sparkContext.setLogLevel("ERROR")
+    out, err = capfd.readouterr()
+    reader = tracker_api.IssuePagesReader(
+        {"repos": "a/a", "base_url": "https://tracker.invalid", "token_file": token_file}
+    )
+    reader.request_headers()
+    settings = str(spark.sparkContext.getConf().getAll())
+    assert rows_ and "made_up_issue_pages" in out + err
+    for place in (out, err, str(rows_), settings, repr(cloudpickle.dumps(reader))):
+        assert TOKEN not in place
+
+
+def test_a_request_without_an_answer_has_no_status_or_body(monkeypatch):
+    monkeypatch.setenv("MADE_UP_TOKEN", TOKEN)
+
+    def refused(request, timeout):
+        raise ConnectionRefusedError("refused")
+
+    monkeypatch.setattr(tracker_api.urllib.request, "urlopen", refused)
+    options = {"repos": "a/a", "base_url": "https://tracker.invalid", "token_env": "MADE_UP_TOKEN"}
+    reader = tracker_api.IssuePagesReader(options)
+    (row,) = reader.read(reader.partitions()[0])
+    assert (row[1], row[2], row[4], row[5]) == ("a/a", 1, None, None)
 
 
-def test_landed_responses_flow_into_the_ingest(spark, sources, tmp_path):
+def test_landed_responses_flow_into_the_ingest(spark, sources, tmp_path, token_file):
     from issuelens.plans import ingest
 
     data_dir = str(tmp_path / "landed")
@@ -151,8 +208,8 @@ def test_landed_responses_flow_into_the_ingest(spark, sources, tmp_path):
         data_dir,
         "a/a,b/b,c/c",
         "https://tracker.invalid",
-        "made-up-token",
         formats=("made_up_issue_pages", "made_up_repo_bodies"),
+        token_file=token_file,
         run_id_base="500",
     )
     assert written == {"issue_pages": 7, "repo_bodies": 3}
