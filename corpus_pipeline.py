@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from issuelens.llm import decontaminate, jaccard_join, quality_rules, secret_scan
 from issuelens.llm.jobs import token_rows
-from issuelens.llm.scratch import Scratch, sized
+from issuelens.llm.scratch import Scratch, numbered_rows, sized
 from issuelens.sources.tables import read_table
 
 ROW = "row_number"
@@ -25,7 +25,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
     scratch = Scratch(spark, "near-copies")
-    rows = _numbered(scratch, docs)
+    rows = numbered_rows(docs, ROW, scratch)
     groups = jaccard_join.similar_groups(spark, _by_number(rows, "text")).withColumnRenamed("doc_id", ROW)
     groups = scratch.store(groups.join(rows.select(ROW, "doc_id"), ROW))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
@@ -36,7 +36,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that hold benchmark passages."""
     scratch = Scratch(spark, "benchmark-texts")
-    rows = _numbered(scratch, docs)
+    rows = numbered_rows(docs, ROW, scratch)
     items = read_table(spark, sf_dir, "benchmark")
     overlap = decontaminate.benchmark_overlap(spark, _by_number(rows, "text"), items)
     return _without(scratch, rows, overlap.where("contaminated").withColumnRenamed("doc_id", ROW))
@@ -44,7 +44,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials in the texts and counts their characters anew."""
-    rows = _numbered(Scratch(spark, "masking"), docs)
+    rows = numbered_rows(docs, ROW, Scratch(spark, "masking"))
     found = secret_scan.find_secrets(spark, _by_number(rows, F.col("source").alias("path"), "text"))
     masked = secret_scan.redact(rows, found, key=ROW).drop(ROW)
     size = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -56,11 +56,6 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return token_rows(docs)
 
 
-def _numbered(scratch: Scratch, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, stored so that every later read sees the same ones."""
-    return scratch.store(docs.withColumn(ROW, F.monotonically_increasing_id()))
-
-
 def _by_number(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """The given columns, with the row's number as the document's id."""
     return rows.select(F.col(ROW).alias("doc_id"), *columns)
