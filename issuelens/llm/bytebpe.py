@@ -34,6 +34,7 @@ LONG_WORD = 256
 # Distinct words that a process remembers before it starts anew.
 REMEMBERED = 400_000
 NO_RANK = 1 << 60
+DECODED = "doc_id long, ids binary, text string"
 
 
 @functools.cache
@@ -122,11 +123,16 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in shown else 256 + hidden.index(b)) for b in range(256)]
 
 
+@functools.lru_cache(maxsize=2)
+def _vocabulary(tokenizer: str) -> Vocabulary:
+    return Vocabulary(tokenizer)
+
+
 class RankArrayWords:
     """Encodes single words by merging in a contiguous array of ranks."""
 
     def __init__(self, tokenizer: str) -> None:
-        self.vocabulary = Vocabulary(tokenizer)
+        self.vocabulary = _vocabulary(tokenizer)
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
         return [self._long(w) if len(w) > LONG_WORD else self._short(w) for w in words]
@@ -182,7 +188,7 @@ class LibraryWords:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for every core already
         from tokenizers import Tokenizer
 
-        self.vocabulary = Vocabulary(tokenizer)
+        self.vocabulary = _vocabulary(tokenizer)
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
@@ -259,17 +265,46 @@ def _encoder(kind: type, tokenizer: str) -> TextEncoder:
     return TextEncoder(kind(tokenizer))
 
 
-@functools.lru_cache(maxsize=2)
-def _vocabulary(tokenizer: str) -> Vocabulary:
-    return Vocabulary(tokenizer)
-
-
 def read_tokenizer(path: str) -> str:
     """The text of a tokenizer's JSON file, read once by the driver and sent to the tasks."""
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
+def _encoded(batches, tokenizer: str):
+    encoder = _encoder(RankArrayWords, tokenizer)
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            ids, offsets = encoder.encode(block)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").slice(block.first, len(block)),
+                    _binary(ids.astype("<u4").view(np.uint8), offsets * 4),
+                ],
+                ["doc_id", "ids"],
+            )
+
+
+def _decoded(batches, tokenizer: str):
+    pieces = _vocabulary(tokenizer).bytes_of
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    first = np.cumsum(sizes) - sizes
+    flat = np.frombuffer(b"".join(pieces), np.uint8)
+    for batch in batches:
+        for block in text_blocks(batch.column("ids")):
+            ids = block.data.view("<u4")
+            lengths = sizes[ids]
+            ends = np.append(0, np.cumsum(lengths))
+            data = flat[np.repeat(first[ids] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+            cuts = ends[block.offsets // 4].tolist()
+            texts = [data[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:])]
+            own = slice(block.first, block.first + len(block))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id")[own], batch.column("ids")[own], pa.array(texts, pa.string())],
+                ["doc_id", "ids", "text"],
+            )
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``(doc_id, ids)``: the token ids of every text as little-endian unsigned 32-bit integers.
 
@@ -277,22 +312,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     text is an empty one, and an empty text has no ids.  Special tokens written
     out in a text are encoded as such; none are added.
     """
-
-    def run(batches):
-        encoder = _encoder(RankArrayWords, tokenizer)
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                ids, offsets = encoder.encode(block)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(block.first, len(block)),
-                        _binary(ids.astype("<u4").view(np.uint8), offsets * 4),
-                    ],
-                    ["doc_id", "ids"],
-                )
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id long, ids binary")
+    return _texts(docs).mapInArrow(lambda b: _encoded(b, tokenizer), "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -300,27 +320,16 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     Bytes that are no UTF-8, as in a cut-off sequence of ids, become replacement characters.
     """
+    return encoded.select("doc_id", "ids").mapInArrow(lambda b: _decoded(b, tokenizer), DECODED)
 
-    def run(batches):
-        pieces = _vocabulary(tokenizer).bytes_of
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        first = np.cumsum(sizes) - sizes
-        flat = np.frombuffer(b"".join(pieces), np.uint8)
-        for batch in batches:
-            for block in text_blocks(batch.column("ids")):
-                ids = block.data.view("<u4")
-                lengths = sizes[ids]
-                ends = np.append(0, np.cumsum(lengths))
-                data = flat[np.repeat(first[ids] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
-                cuts = ends[block.offsets // 4].tolist()
-                texts = [data[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:])]
-                own = slice(block.first, block.first + len(block))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[own], batch.column("ids")[own], pa.array(texts, pa.string())],
-                    ["doc_id", "ids", "text"],
-                )
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
+
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """What ``decode`` gives for ``encode``, with one Python process for each task instead of two."""
+    return _texts(docs).mapInArrow(lambda b: _decoded(_encoded(b, tokenizer), tokenizer), DECODED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

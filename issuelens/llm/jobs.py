@@ -64,9 +64,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_rows(documents: DataFrame) -> DataFrame:
     """The token ids of each document, with digests of them and of the text they decode to."""
-    tokenizer = tokenizer_text()
-    decoded = bytebpe.decode(bytebpe.encode(documents, tokenizer), tokenizer)
-    return decoded.selectExpr(
+    return bytebpe.round_trip(documents, tokenizer_text()).selectExpr(
         "doc_id",
         "ids",
         "cast(length(ids) div 4 as long) as n_tokens",

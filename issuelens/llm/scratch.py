@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from issuelens.session import shared_dir
 
 # Rows of one or two numbers each: some tens of megabytes as a broadcast table.
 BROADCAST_ROWS = 500_000
+# A file has fewer rows than 2 to the power of this.
+FILE_ROWS_BITS = 36
 
 
 class Scratch:
@@ -31,6 +34,23 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(docs: DataFrame, name: str, scratch: Scratch) -> DataFrame:
+    """``docs`` with a number for each row that every read gives again.
+
+    It is the row's place in its file.  Only rows that do not come straight from files are
+    stored first, so texts in files are not copied.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        placed = docs.select("*", place["file_path"].alias("_row_file"), place["row_index"].alias("_row_index"))
+    except AnalysisException:
+        return numbered_rows(scratch.store(docs), name, scratch)
+    paths = sorted(row[0] for row in placed.select("_row_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(zip(paths, range(len(paths)))), "_row_file string, _file long")
+    number = F.shiftleft("_file", FILE_ROWS_BITS) + F.col("_row_index")
+    return placed.join(F.broadcast(files), "_row_file").select(*docs.columns, number.alias(name))
+
+
 def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, else left to a shuffle join."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -17,8 +17,8 @@ their anchor too and form a run.
    all but the earliest.
 4. Join the marked spans with their documents.
 
-A very frequent anchor has its strings compared singly, each by its own hash,
-so no shard has to hold them all.  No shard searches another one's suffixes:
+An anchor that very many different runs share has their strings compared singly,
+each by its own hash, so no shard has to hold them all.  No shard searches another one's suffixes:
 equal strings have the same shard, and merging sorted shards pair by pair would
 grow with their square.
 """
@@ -39,7 +39,7 @@ from issuelens.llm.textblocks import Block, mix, running_hash, span_hash, text_b
 
 LENGTH = 100
 GRAM = 32
-# An anchor found more often than this has its strings dealt out singly.
+# An anchor with more different runs than this has their strings dealt out singly.
 FREQUENT = 20_000
 SHARD_BYTES = 1 << 19
 
@@ -101,7 +101,7 @@ class _Runs:
     of the run, ``place`` a hash of the run and where it stands.
     """
 
-    def __init__(self, block, ids, length, repeated: KeyFilter, frequent: KeyFilter) -> None:
+    def __init__(self, block, ids, length, repeated: KeyFilter) -> None:
         grams, anchors, running = _anchors(block, length)
         changes = np.ones(len(anchors), bool)
         changes[1:] = anchors[1:] != anchors[:-1]
@@ -111,15 +111,7 @@ class _Runs:
         shard = anchors[start]
         wanted = (shard != 0) & repeated.hits(shard)
         start, end, shard = start[wanted], end[wanted], shard[wanted]
-        many = frequent.hits(shard)
-        if many.any():
-            sizes = (end - start)[many]
-            single = np.repeat(start[many] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            own = span_hash(running, single, single + length)
-            start = np.concatenate([start[~many], single])
-            end = np.concatenate([end[~many], single + 1])
-            shard = np.concatenate([shard[~many], own])
-        self.start, self.end, self.shard = start, end, shard
+        self.start, self.end, self.shard, self.running = start, end, shard, running
         sizes = (end - start).astype(np.uint64)
         self.content = mix(span_hash(running, start, end + length - 1) + sizes)
         text = np.searchsorted(block.offsets, start, side="right") - 1
@@ -143,14 +135,28 @@ class _Runs:
         return out & (self.end - self.start > 1)
 
 
-def _runs(texts: DataFrame, length: int, repeated: KeyFilter, frequent: KeyFilter) -> DataFrame:
+def _singly(runs: _Runs, length: int, own: np.ndarray, frequent: KeyFilter):
+    """``(run, start, end, shard)`` of the runs ``own``, with those of frequent anchors cut into strings."""
+    many = frequent.hits(runs.shard[own])
+    whole, cut = own[~many], own[many]
+    sizes = runs.end[cut] - runs.start[cut]
+    single = np.repeat(runs.start[cut] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return (
+        np.concatenate([whole, np.repeat(cut, sizes)]),
+        np.concatenate([runs.start[whole], single]),
+        np.concatenate([runs.end[whole], single + 1]),
+        np.concatenate([runs.shard[whole], span_hash(runs.running, single, single + length)]),
+    )
+
+
+def _runs(texts: DataFrame, length: int, repeated: KeyFilter) -> DataFrame:
     """Every run with a repeated anchor; ``first`` if no equal run of its block is earlier."""
 
     def find(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in text_blocks(batch.column("text")):
-                runs = _Runs(block, ids[block.first :], length, repeated, frequent)
+                runs = _Runs(block, ids[block.first :], length, repeated)
                 order = np.lexsort((runs.at, runs.doc, runs.content))
                 content, doc, at = runs.content[order], runs.doc[order], runs.at[order]
                 new = np.ones(len(order), bool)
@@ -183,17 +189,17 @@ def _snippets(texts, length, repeated: KeyFilter, frequent: KeyFilter, open_runs
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in text_blocks(batch.column("text")):
-                runs = _Runs(block, ids[block.first :], length, repeated, frequent)
+                runs = _Runs(block, ids[block.first :], length, repeated)
                 own = np.flatnonzero(open_runs.hits(runs.place))
-                start, end = runs.start[own], runs.end[own]
+                own, start, end, shard = _singly(runs, length, own, frequent)
                 data = block.data.tobytes()
                 snippets = [data[a : b + length - 1] for a, b in zip(start.tolist(), end.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(runs.doc[own]),
-                        pa.array(runs.at[own]),
+                        pa.array(runs.at[own] + start - runs.start[own]),
                         pa.array(end - start),
-                        pa.array(runs.shard[own].view(np.int64)),
+                        pa.array(shard.view(np.int64)),
                         pa.array(snippets, pa.binary()),
                     ],
                     ["doc_id", "start", "n_starts", "shard", "snippet"],
@@ -325,8 +331,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     known = texts.where("doc_id is not null")
     counts = scratch.store(_anchor_counts(known, length))
     repeated = key_filter(counts, "anchor")
-    frequent = key_filter(counts.where(F.col("n") > FREQUENT), "anchor")
-    runs = scratch.store(_runs(known, length, repeated, frequent))
+    runs = scratch.store(_runs(known, length, repeated))
     earliest = scratch.store(
         runs.where("first")
         .groupBy("content")
@@ -337,8 +342,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
         )
     )
     mixed = earliest.groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.max("periodic").alias("periodic"))
-    mixed = mixed.where("n > 1 or periodic").select("shard")
+    mixed = scratch.store(mixed.where("n > 1 or periodic").select("shard", "n"))
     left = scratch.store(earliest.join(mixed, "shard", "left_semi").select("earliest.place"))
+    frequent = key_filter(mixed.where(F.col("n") > FREQUENT), "shard")
     snippets = _snippets(known, length, repeated, frequent, key_filter(left, "place"))
 
     span = ["doc_id", "start", f"start + n_starts + {length - 1} as end"]
