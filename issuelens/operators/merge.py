@@ -70,23 +70,33 @@ def upsert(
     key: Sequence[str],
     order: Sequence[Column],
     columns: Sequence[str],
+    bucket: str | None = None,
 ) -> DataFrame:
     """Merge ``incoming`` rows into an existing current table.
 
     On a full tie the row already in the table wins, so merging the same
-    loads again changes nothing.
+    loads again changes nothing.  ``bucket`` names a column that equal keys share; the
+    result has it and is dealt out by it, in the same shuffle that joins the keys.
     """
+    if bucket:
+        key, columns = [bucket, *key], [*columns, bucket]
     tagged = incoming.select(*columns).withColumn("_held", F.lit(1))
     if current is not None:
         tagged = current.select(*columns).withColumn("_held", F.lit(0)).unionByName(tagged)
+    if bucket:
+        tagged = tagged.repartition(bucket)
     return latest_per_key(tagged, key, [*order, F.col("_held").asc()], columns)
 
 
-def current_issues(raw: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def current_issues(
+    raw: DataFrame, current: DataFrame | None = None, bucket: str | None = None
+) -> DataFrame:
     """One current row per (repo, id) of the raw issue table."""
-    return upsert(current, raw, ISSUE_KEY, issue_order(), RAW_ISSUE_COLUMNS)
+    return upsert(current, raw, ISSUE_KEY, issue_order(), RAW_ISSUE_COLUMNS, bucket)
 
 
-def current_repos(raw: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def current_repos(
+    raw: DataFrame, current: DataFrame | None = None, bucket: str | None = None
+) -> DataFrame:
     """One current row per repository id of the raw repository table."""
-    return upsert(current, raw, REPO_KEY, repo_order(), RAW_REPO_COLUMNS)
+    return upsert(current, raw, REPO_KEY, repo_order(), RAW_REPO_COLUMNS, bucket)

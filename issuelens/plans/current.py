@@ -7,26 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from issuelens.operators import merge, profile, staging, summary
 from issuelens.plans.summary import AS_OF, REPO_ISSUE_SUMMARY_SQL
 from issuelens.session import store_root, use_utc
-from issuelens.sources.snapshots import has_published, read_published, save_table
+from issuelens.sources.buckets import BucketTable
 from issuelens.sources.tables import read_table
 
 
-def _upserted(spark: SparkSession, data_dir: str, table: str, source: str, merge_fn) -> DataFrame:
-    use_utc(spark)
-    root = store_root(spark, data_dir)
-    held = read_published(spark, root, table) if has_published(spark, root, table) else None
-    merged = merge_fn(read_table(spark, data_dir, source), held)
-    return save_table(spark, root, table, merged)
-
-
 def current_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every load of ``issue_rows`` into the current-issues table, keyed by (repo, id)."""
-    return _upserted(spark, data_dir, "current_issues", "issue_rows", merge.current_issues)
+    """Merge the new loads of ``issue_rows`` into the current-issues table, keyed by (repo, id)."""
+    use_utc(spark)
+    table = BucketTable(spark, store_root(spark, data_dir), "merged_issues", merge.ISSUE_KEY)
+    return table.merge_loads(read_table(spark, data_dir, "issue_rows"), "loaded_at", merge.current_issues)
 
 
 def current_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every load of ``repo_rows`` into the current-repositories table, keyed by id."""
-    return _upserted(spark, data_dir, "current_repos", "repo_rows", merge.current_repos)
+    """Merge the new loads of ``repo_rows`` into the current-repositories table, keyed by id."""
+    use_utc(spark)
+    table = BucketTable(spark, store_root(spark, data_dir), "merged_repos", merge.REPO_KEY)
+    return table.merge_loads(read_table(spark, data_dir, "repo_rows"), "loaded_at", merge.current_repos)
 
 
 def current_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:

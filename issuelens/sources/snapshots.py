@@ -80,18 +80,20 @@ def commit(
         + "\n"
         for name, n in counts.items()
     )
-    _write_whole(spark, root, f"{run_id}.json", text)
+    manifests = f"{root.rstrip('/')}/{MANIFEST}"
+    write_text(spark, manifests, f"{run_id}.json", text)
     covered, found, uncovered = _scan(spark, root)
     if len(uncovered) >= COMPACT_EVERY:
         covers = sorted(covered | set(uncovered))
         body = {"covers": covers, "records": found}
-        _write_whole(spark, root, f"{COMPACTED}{len(covers):012d}-{run_id}.json", json.dumps(body))
+        name = f"{COMPACTED}{len(covers):012d}-{run_id}.json"
+        write_text(spark, manifests, name, json.dumps(body))
 
 
-def _write_whole(spark: SparkSession, root: str, name: str, text: str) -> None:
-    """Write one manifest folder file under a hidden name and rename it into place."""
+def write_text(spark: SparkSession, path: str, name: str, text: str) -> None:
+    """Write a small file of the folder ``path`` under a hidden name and rename it into place."""
     jvm = spark.sparkContext._jvm
-    fs, folder = _file_system(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    fs, folder = _file_system(spark, path)
     fs.mkdirs(folder)
     hidden = jvm.org.apache.hadoop.fs.Path(folder, f".{name}.tmp")
     final = jvm.org.apache.hadoop.fs.Path(folder, name)
@@ -101,7 +103,13 @@ def _write_whole(spark: SparkSession, root: str, name: str, text: str) -> None:
     finally:
         out.close()
     if not fs.rename(hidden, final):
-        raise OSError(f"could not write {name} under {root}/{MANIFEST}")
+        raise OSError(f"could not write {name} under {path}")
+
+
+def read_text(spark: SparkSession, path: str, name: str) -> str:
+    """The text of a small file of the folder ``path``."""
+    fs, file = _file_system(spark, f"{path}/{name}")
+    return _read_text(spark, fs, file)
 
 
 def _read_text(spark: SparkSession, fs, path) -> str:
