@@ -9,8 +9,9 @@ around the clusters is the article, and all its lines belong to it, short headin
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from html.parser import HTMLParser
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,18 @@ CONTAINERS = frozenset("article body div html main section table tbody td tr ul
 ARTICLES = frozenset(("article", "main"))
 # Elements that hold no article text.
 ASIDE = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object option script select"
+    "aside button canvas dialog footer head iframe menu nav noscript object option script select"
     " style svg template textarea title".split()
 )
-# Classes, ids and roles that mark an element as no part of the article, unless it holds the main text.
+# Words of classes, ids and roles that mark an element as no part of the article, unless it holds the
+# main text.  Forms are marked without them.
 MARKS = frozenset(
     "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary"
     " contentinfo cookie cookies consent disqus footer masthead menu nav navbar navigation newsletter"
     " notice popup promo promoted promotion related search share sharing sidebar social sponsor sponsored"
     " subscribe toolbar widget".split()
 )
+NAME_WORD = re.compile(r"[^\s_-]+")
 # Readers' words can outweigh the article and still are none of it.
 TALK = frozenset(("comment", "comments", "disqus"))
 SPREAD = 1.0  # of the Gaussian, in lines
@@ -44,29 +47,51 @@ REACH = 3
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page: text, number of tags and the elements around it.
+    """Collects the lines of a page: text, number of tags and the innermost element around it.
 
-    The text is in pieces, each with the numbers of the marked elements it is in.
+    The text is in pieces, each with the numbers of the marked elements it is in.  Elements
+    are numbered as they open, and containers know the one around them.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # tag and number of every open element
+        self.open_tags: Counter[str] = Counter()
         self.hidden = 0  # open elements that hold no article text
         self.hides: list[bool] = []
         self.count = 0
         self.marks: tuple[int, ...] = ()  # numbers of the open marked elements
         self.talk: set[int] = set()
+        self.around = [0]  # numbers of the open containers, after the page itself
+        self.parent: dict[int, int] = {}  # of each container
+        self.last: dict[int, int] = {}  # number of the last element in each closed container
+        self.articles: set[int] = set()  # containers that are articles
+        self.in_article: set[int] = set()  # containers that are articles or in one
         self.text: list[tuple[str, tuple[int, ...]]] = []
         self.tags = 0
-        self.lines: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[tuple[str, int], ...]]] = []
+        self.lines: list[tuple[list[tuple[str, tuple[int, ...]]], int, int]] = []
 
     def end_line(self) -> None:
         if any(piece and not piece.isspace() for piece, _ in self.text):
-            around = tuple(x for x in self.open if x[0] in CONTAINERS)
-            self.lines.append((self.text, self.tags, around))
+            self.lines.append((self.text, self.tags, self.around[-1]))
         self.text, self.tags = [], 0
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """An unclosed comment ends at the next ``>``, and the page goes on."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else self._after_bracket(i)
+
+    def parse_html_declaration(self, i: int) -> int:
+        end = super().parse_html_declaration(i)
+        return end if end >= 0 else self._after_bracket(i)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A marked section, known or not, is a comment."""
+        return self._after_bracket(i)
+
+    def _after_bracket(self, i: int) -> int:
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_starttag(self, tag, attrs) -> None:
         if tag in BLOCKS:
             self.end_line()
@@ -77,19 +102,28 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
-        inside = any(t in ARTICLES for t, _ in self.open)
+        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        words = NAME_WORD.findall(named)
+        inside = self.around[-1] in self.in_article
         hides = (
             tag in ASIDE
             or (tag == "header" and not inside)
             or any(k == "hidden" for k, _ in attrs)
         )
         self.count += 1
-        if tag not in ("html", "body") and not MARKS.isdisjoint(named):
+        if tag == "form" or (tag not in ("html", "body") and not MARKS.isdisjoint(words)):
             self.marks += (self.count,)
-            if not TALK.isdisjoint(named):
+            if not TALK.isdisjoint(words):
                 self.talk.add(self.count)
+        if tag in CONTAINERS:
+            self.parent[self.count] = self.around[-1]
+            self.around.append(self.count)
+            if tag in ARTICLES:
+                self.articles.add(self.count)
+            if inside or tag in ARTICLES:
+                self.in_article.add(self.count)
         self.open.append((tag, self.count))
+        self.open_tags[tag] += 1
         self.hides.append(hides)
         self.hidden += hides
 
@@ -102,14 +136,17 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._close(i)
-                return
+        if self.open_tags[tag]:
+            self._close(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def _close(self, i: int) -> None:
         self.hidden -= sum(self.hides[i:])
-        self.marks = tuple(m for m in self.marks if m < self.open[i][1])
+        first = self.open[i][1]
+        while self.marks and self.marks[-1] >= first:
+            self.marks = self.marks[:-1]
+        while self.around[-1] >= first:
+            self.last[self.around.pop()] = self.count
+        self.open_tags.subtract(tag for tag, _ in self.open[i:])
         del self.open[i:], self.hides[i:]
 
     def handle_data(self, data) -> None:
@@ -137,7 +174,7 @@ def _shown(page: _Lines) -> set[int]:
     clustered = []
     for i in np.flatnonzero(dense):
         pieces, _, around = page.lines[i]
-        inside = any(tag in ARTICLES for tag, _ in around)
+        inside = around in page.in_article
         for piece, marks in pieces:
             clustered.append((len(piece.strip()), marks, inside))
     # Comments, and what stands beside an article, count only if there is nothing else.
@@ -169,18 +206,21 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     sizes, dense = _dense(lines)
-    held: dict[tuple[str, int], float] = {}
-    for (_, _, around), size in ((lines[i], sizes[i]) for i in np.flatnonzero(dense)):
-        for element in around:
-            held[element] = held.get(element, 0.0) + size
+    held = dict.fromkeys([0, *page.parent], 0.0)
+    for i in np.flatnonzero(dense):
+        held[lines[i][2]] += sizes[i]
+    for element in reversed(page.parent):  # inner elements have the larger numbers
+        held[page.parent[element]] += held[element]
+    del held[0]
     # An article element with most of the clustered text, or the smallest element with all of it.
     total = sizes[dense].sum()
-    articles = [e for e, size in held.items() if e[0] in ARTICLES and size >= 0.7 * total]
+    articles = [e for e in page.articles if held[e] >= 0.7 * total]
     whole = [e for e, size in held.items() if size >= total]
     if not articles and not whole:
         return "\n".join(text for text, _, _ in lines)
-    region = min(articles, key=itemgetter(1)) if articles else max(whole, key=itemgetter(1))
-    return "\n".join(text for text, _, around in lines if region in around)
+    region = min(articles) if articles else max(whole)
+    last = page.last.get(region, page.count)
+    return "\n".join(text for text, _, around in lines if region <= around <= last)
 
 
 def extract(pages: DataFrame) -> DataFrame:

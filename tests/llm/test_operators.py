@@ -238,6 +238,34 @@ def test_page_text_is_whole_whatever_the_classes_say():
         assert html_text.main_text(f"<html><body>{page}</body></html>") == article
 
 
+def test_page_text_of_forms_compound_names_and_broken_markup():
+    """Pages are made up for the test."""
+    one, two = ("A sentence that is long enough to be prose, number %d of the page. " % i * 3 for i in range(2))
+    body, article = f"<p>{one}</p><p>{two}</p>", f"{one.strip()}\n{two.strip()}"
+    aside = "".join(
+        f"<div class='{name}'><p>Words that are no part of the article.</p></div>"
+        for name in ("main-nav", "site-footer", "cookie-banner", "cookie_notice", "sidebar-left", "share-buttons", "comment-list")
+    )
+    for page in (
+        f"<form><article>{body}</article>{aside}</form>",
+        f"<form><div>{body}</div>{aside}</form>",
+        f"{aside}<article>{body}<form>Mail <input></form></article>",
+        f"<article><![foo[bar]]>{body}</article>",
+        f"<article><![CDATA[x]]>{body}<!-- oops </article>",
+        f"<article>{body}</article><![if",
+    ):
+        assert html_text.main_text(f"<html><body>{page}") == article
+    assert html_text.main_text("<div>" * 20_000 + body + "</i></div>" * 20_000) == article
+
+
+def test_pages_that_repeat_and_clashing_names(spark, empty):
+    rows = [(1, "u", "<p>Same page", "t", 7)] * 2 + [(None, None, "<p>" + "word " * 300_000, None, None)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    got = html_text.extract(table).collect()
+    assert sorted(r.n_chars for r in got) == [9, 9, 1_499_999] and got[0].text == "Same page"
+    assert html_text.extract(table.where("false")).count() == 0
+
+
 def test_license_notices(spark, docs):
     text = "Words.\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License. No license to kill"
     table = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
