@@ -13,7 +13,7 @@ import random
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuelens.llm.scratch import Scratch
@@ -24,6 +24,8 @@ CREDENTIAL = (
 )
 # The name of a credential, the rest of a longer name, and a sign of assignment.
 ASSIGNED = rf"""{CREDENTIAL}[\w-]{{0,20}}["'`\]]{{0,2}}[ \t]{{0,4}}(=>|:=|[=:])[ \t]{{0,4}}"""
+# A value may follow the name of its scheme.
+SCHEME_BEFORE = r"(?i:bearer|basic|digest|negotiate)[ \t]"
 # Short tests come first: few places follow such a sign.
 VALUE = "|".join(
     [
@@ -31,7 +33,7 @@ VALUE = "|".join(
             rf"(?<=[=:>][ \t]{{0,4}}{q})(?<={ASSIGNED}{q})(?!{q})[^\n]+?(?<!\\)(?={q})"
             for q in ('"', "'", "`")
         ),
-        rf"""(?<=[=:>][ \t]{{0,4}})(?<={ASSIGNED})[^\s"'`=>:][^\s"'`]*(?<![,;.)}}\]])""",
+        rf"""(?<=[=:>][ \t]{{0,4}})(?<={ASSIGNED})(?!{SCHEME_BEFORE})[^\s"'`=>:][^\s"'`]*(?<![,;.)}}\]])""",
     ]
 )
 # A whole run of at least 16 characters with a digit among them.
@@ -41,6 +43,14 @@ AROUND = 48
 LABELLED = 20_000
 EXAMPLES = 2_000
 TEST_PATH = r"(?i)(^|[/_.-])(tests?|examples?|fixtures?|samples?|docs?|mocks?)([/_.-]|$)"
+# Names of values that look like keys and are public.
+IDENTIFIER = (
+    r"(?i)(^|[^a-z])(commit|sha-?[0-9]*|md5|checksum|digest|hash|etag|integrity|revision|rev|build|version"
+    r"|uuid|guid|id|order|invoice|serial)[^a-zA-Z0-9]{0,6}$"
+)
+UUID = "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+PLACEHOLDER = "(?i)your|change.?me|example|placeholder|dummy|sample|insert|replace|redacted|x{4}|[*]{3}|[_-]here$"
+SCHEME = "(?i)^(bearer|basic|digest|negotiate)$"
 # Words that names, paths and placeholders are made of.
 DICTIONARY = (
     "account admin alpha archive article author backup branch build cache category change class client"
@@ -72,6 +82,11 @@ FEATURES = {
     "letters": "cast(secret rlike '^[A-Za-z_ -]+$' as int)",
     "spaces": "length(secret) - length(replace(secret, ' ', ''))",
     "code": "cast(secret rlike '[(<{$]|^[A-Za-z_]+([.][A-Za-z_]+)+$' as int)",
+    "identifier": f"cast(before rlike '{IDENTIFIER}' or secret rlike '(?i)^(sha[0-9]+|md5)[-:]' as int)",
+    "uuid": f"cast(secret rlike '{UUID}' as int)",
+    "placeholder": f"cast(secret rlike '{PLACEHOLDER}' as int)",
+    "scheme": f"cast(secret rlike '{SCHEME}' as int)",
+    "after_scheme": "cast(before rlike '(?i)(bearer|basic)[ \\t]+$' as int)",
     "quoted": "cast(before rlike '.*[\"`]$' and after rlike '^[\"`].*' as int)",
 }
 FINDINGS = ["doc_id", "path", "start", "secret", "before", "after"]
@@ -118,44 +133,75 @@ def _measured(placed: DataFrame, *more: str) -> DataFrame:
     return shaped.select(*FINDINGS, *[F.expr(e).cast("double").alias(f) for f, e in FEATURES.items()], *more)
 
 
-def examples(spark: SparkSession) -> DataFrame:
-    """Generated labelled findings: passwords and keys, and words and code in their places.
+def examples(spark: SparkSession, seed: int = 7, count: int = EXAMPLES) -> DataFrame:
+    """Generated labelled findings: passwords and keys, and what else stands in such places.
 
-    Corpora rarely have enough short passwords to learn from.
+    Corpora rarely have enough short passwords to learn from, and their hashes and ids
+    carry no label.
     """
-    rng = random.Random(7)
-    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    rng = random.Random(seed)
+    lower, digits, hexes = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
+
+    def of(letters: str, low: int, high: int) -> str:
+        return "".join(rng.choices(letters, k=rng.randint(low, high)))
 
     def word() -> str:
-        return "".join(rng.choices(lower, k=rng.randint(4, 8)))
+        return of(lower, 4, 8)
+
+    def uuid() -> str:
+        return "-".join(of(hexes, n, n) for n in (8, 4, 4, 4, 12))
 
     def secret() -> str:
-        kind = rng.randrange(4)
-        if kind == 0:
-            return rng.choice([word(), word().capitalize()]) + "".join(rng.choices(digits, k=rng.randint(2, 5)))
-        if kind == 1:
-            return "".join(rng.choices(lower + lower.upper() + digits + "!@#%&*?", k=rng.randint(8, 20)))
-        if kind == 2:
-            return "".join(rng.choices(lower + lower.upper(), k=rng.randint(16, 48)))
-        return "".join(rng.choices(digits + "abcdef", k=rng.randint(8, 64)))
+        kind = rng.randrange(9)
+        if kind < 2:
+            return rng.choice([word(), word().capitalize()]) + of(digits, 2, 5)
+        if kind < 4:
+            return of(lower + lower.upper() + digits + "!@#%&*?", 8, 20)
+        if kind < 6:
+            return of(lower + lower.upper(), 16, 48)
+        return uuid() if kind == 8 else of(hexes, 8, 64)
 
     def other() -> str:
-        kind = rng.randrange(4)
+        kind = rng.randrange(6)
         if kind == 0:
             return rng.choice([word(), rng.choice(DICTIONARY)])
         if kind == 1:
             return rng.choice([f"{word()}.{word()}", f"{word()}({word()})", f"${{{word()}}}", f"<{word()}>", f"{word()}()"])
         if kind == 2:
             return rng.choice("-_ ").join(rng.choices(DICTIONARY, k=rng.randint(2, 4)))
-        return rng.choice(["null", "none", "true", "false", "undefined", "required", "string", "changeme"])
+        if kind == 3:
+            return rng.choice(["null", "none", "true", "false", "undefined", "required", "string"])
+        if kind == 4:
+            return rng.choice(["Bearer", "Basic", "bearer", "Digest"])
+        joint, name = rng.choice("_-"), rng.choice(["key", "token", "password", "secret", "value"])
+        held = rng.choice(
+            [f"your{joint}{name}", f"your{joint}api{joint}{name}", f"changeme{of(digits, 0, 4)}", f"{name}{joint}here",
+             f"example{joint}{name}", f"insert{joint}{name}", "x" * rng.randint(4, 20), f"dummy{joint}{name}{of(digits, 0, 3)}"]
+        )
+        return rng.choice([held, held.upper()])
+
+    def public() -> tuple[str, str]:
+        """A hash, id or number with the text before it."""
+        name = rng.choice(
+            "commit sha sha1 sha256 md5 checksum digest hash etag integrity revision build uuid guid id order invoice".split()
+        )
+        value = rng.choice([of(hexes, 16, 20), of(hexes, 32, 32), of(hexes, 40, 40), of(hexes, 64, 64), uuid(), of(digits, 16, 20)])
+        if rng.randrange(5) == 0:
+            return f"{word()} ", f"{rng.choice(['sha256', 'sha512', 'md5'])}-{value}"
+        return f"{word()} {rng.choice([name, name.capitalize()])}{rng.choice([' ', ': ', '=', ' = ', ': ' + chr(34)])}", value
 
     rows = []
-    for i in range(EXAMPLES):
+    for i in range(count):
         name = rng.choice(["password", "passwd", "secret", "api_key", "token", "DB_PASSWORD", "access_key", "auth"])
         quote = rng.choice(["", '"', "'"])
         before = f"{word()} {name}{rng.choice([' = ', '=', ': '])}{quote}"
+        value = secret() if i % 2 else other()
+        if i % 4 == 0:
+            before, value = public()
+        elif i % 16 == 1:
+            before = f"{word()} Authorization: {rng.choice(['Bearer', 'Basic'])} "
         path = rng.choice(["", f"src/{word()}.py", f"{word()}/{word()}/{word()}.yml", word()])
-        rows.append((-1, path, len(before), secret() if i % 2 else other(), before, quote + "\n", float(i % 2)))
+        rows.append((-1, path, len(before), value, before, quote + "\n", float(i % 2)))
     columns = "doc_id long, path string, start long, secret string, before string, after string, label double"
     return _measured(spark.createDataFrame(rows, columns), "label")
 
@@ -163,14 +209,14 @@ def examples(spark: SparkSession) -> DataFrame:
 def seed_labels(found: DataFrame) -> DataFrame:
     """Labelled findings for a corpus that has none: only the clear cases get a label.
 
-    A varied value with digits assigned to the name of a credential is one; numbers, and
-    names made of dictionary words, are none.
+    A varied value with digits assigned to the name of a credential is one; numbers, hashes
+    and ids named as such, and names made of dictionary words, are none.
     """
     is_secret = F.expr(
         "credential_before = 1 and assigned = 1 and digits > 0 and digits < 1 and code = 0 and spaces = 0"
-        " and length * characters >= 8"
+        " and length * characters >= 8 and placeholder = 0 and scheme = 0 and identifier = 0"
     )
-    is_none = F.expr("credential_before = 0 and (digits = 1 or dictionary >= 0.5 or changes <= 0.2)")
+    is_none = F.expr("credential_before = 0 and (digits = 1 or identifier = 1 or dictionary >= 0.5 or changes <= 0.2)")
     label = F.when(is_secret, 1.0).when(is_none, 0.0)
     return found.withColumn("label", label).where("label is not null")
 
@@ -217,30 +263,23 @@ def find_secrets(
 def redact(docs: DataFrame, findings: DataFrame, mark: str = "[secret]", key: str = "doc_id") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark``; other documents stay as they are.
 
+    A secret is masked wherever its document has it as a whole, not as a part of a longer word.
     ``key`` is the column of ``docs`` that the findings name as ``doc_id``.  Rows without
     a key stay as they are, so give one that every row has.
     """
-    found = F.struct("start", F.length("secret").alias("size"), "secret")
+    found = F.struct(F.length("secret").alias("size"), "secret")
     own = (
         findings.where("is_secret").groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(found).alias("secrets"))
     )
-    # From the last place to the first, so that places stay right; then long ones wherever they are repeated.
-    placed = F.aggregate(
-        F.sort_array("secrets", asc=False),
-        F.col("row.text"),
-        lambda text, one: F.when(
-            F.substring(text, one["start"].cast("int") + 1, one["size"]) == one["secret"],
-            F.overlay(text, F.lit(mark), one["start"].cast("int") + 1, one["size"]),
-        ).otherwise(text),
-    )
-    long = F.transform(
-        F.filter("secrets", lambda one: one["size"] >= 16), lambda one: F.struct(one["size"], one["secret"])
-    )
-    clean = F.aggregate(
-        F.sort_array(F.array_distinct(long), asc=False),
-        placed,
-        lambda text, one: F.replace(text, one["secret"], F.lit(mark)),
-    )
+    literal = mark.replace("\\", "\\\\").replace("$", "\\$")
+
+    def masked(text: Column, one: Column) -> Column:
+        quoted = F.concat(F.lit("\\Q"), F.replace(one["secret"], F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+        whole = F.concat(F.lit("(?<![A-Za-z0-9])"), quoted, F.lit("(?![A-Za-z0-9])"))
+        return F.regexp_replace(text, whole, F.lit(literal))
+
+    # Long secrets first, as they may hold short ones.
+    clean = F.aggregate(F.sort_array("secrets", asc=False), F.col("row.text"), masked)
     rows = docs.select(F.col(key).alias("key"), F.struct(*docs.columns).alias("row")).join(own, "key", "left")
     text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean)
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

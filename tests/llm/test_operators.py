@@ -178,6 +178,36 @@ def test_short_odd_and_letter_only_secrets_are_found_and_masked(spark):
     assert masked[1:] == [t.replace(s, "[secret]") for t, s in zip(texts[1:3], secrets[1:])] + texts[3:]
 
 
+def test_hashes_ids_and_placeholders_are_no_secrets(spark):
+    """Hashes, ids and credentials here are made up for the test."""
+    rng = random.Random(23)
+    hexes = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
+    public, secrets = [], []
+    for _ in range(40):
+        uuid = "-".join(hexes(n) for n in (8, 4, 4, 4, 12))
+        public += [f"id: {uuid}", f"see commit {hexes(40)} of it", f"sha256-{hexes(40)}", f"checksum = {hexes(32)}"]
+        public += ["api_key: YOUR_API_KEY", f"password: changeme{rng.randint(0, 999)}", f'etag: "{hexes(40)}"']
+        secrets += [f"api_key: {hexes(32)}", f'password = "{hexes(5)}T!{hexes(4)}"', f"Authorization: Bearer {hexes(40)}"]
+    table = spark.createDataFrame(
+        [(i, "", t) for i, t in enumerate([*public, *secrets])], "doc_id long, path string, text string"
+    )
+    found = secret_scan.find_secrets(spark, table).where("is_secret").collect()
+    assert [r.secret for r in found if r.doc_id < len(public)] == []
+    assert {r.doc_id for r in found} == set(range(len(public), len(public) + len(secrets)))
+    assert not any(r.secret == "Bearer" for r in found)
+
+
+def test_secrets_of_any_length_are_masked_as_wholes(spark):
+    """The credentials are made up for the test."""
+    short, long = "a$b.c1", "\\Qx\\E" + "k9" * 12
+    text = f"pw {short} and {long}, again {short}; not {short}2 or x{long}"
+    docs = spark.createDataFrame([(1, text)] * 2 + [(2, text)], "doc_id long, text string")
+    rows = [(1, 3, s, True) for s in (short, long)] + [(2, 3, short, False)]
+    found = spark.createDataFrame(rows, "doc_id long, start long, secret string, is_secret boolean")
+    masked = f"pw <$1> and <$1>, again <$1>; not {short}2 or x{long}"
+    assert [r.text for r in secret_scan.redact(docs, found, "<$1>").orderBy("doc_id").collect()] == [masked, masked, text]
+
+
 def test_personal_data(spark, docs, texts, empty):
     """Addresses and numbers here are made up for the test."""
     text = "a.b@c.d_e@f.gh 999.1.2.3 1.2.3.4.5.6.7.8, 4111 1111 1111 1111, +1 (212) 555-0100. @x.y " + "9" * 5000
