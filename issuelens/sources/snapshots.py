@@ -106,6 +106,12 @@ def write_text(spark: SparkSession, path: str, name: str, text: str) -> None:
         raise OSError(f"could not write {name} under {path}")
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it does not exist."""
+    fs, folder = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def read_text(spark: SparkSession, path: str, name: str) -> str:
     """The text of a small file of the folder ``path``."""
     fs, file = _file_system(spark, f"{path}/{name}")
@@ -215,8 +221,7 @@ def save_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> Data
 def superseded_runs(spark: SparkSession, root: str, table: str) -> list[str]:
     """Folders of older runs of ``table`` that are still in storage, for clean-up by its owner."""
     newest = current_run(spark, root, table)
-    fs, folder = _file_system(spark, f"{root.rstrip('/')}/{table}")
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    names = folder_names(spark, f"{root.rstrip('/')}/{table}")
     runs = {r["run_id"] for r in records(spark, root) if r["table_name"] == table} - {newest}
     return sorted(run_path(root, table, run) for run in runs if f"run={run}" in names)
 
@@ -276,10 +281,8 @@ class Replacement:
         return rows
 
     def _held(self) -> set[str]:
-        fs, folder = _file_system(self.spark, _holders(self.root, self.table))
-        if not fs.exists(folder):
-            return set()
-        return {s.getPath().getName().rsplit(".", 1)[0] for s in fs.listStatus(folder)}
+        marks = folder_names(self.spark, _holders(self.root, self.table))
+        return {mark.rsplit(".", 1)[0] for mark in marks}
 
     def _delete(self, run_id: str) -> None:
         fs, folder = _file_system(self.spark, run_path(self.root, self.table, run_id))

@@ -16,6 +16,8 @@ Every ``COMPACT_EVERY`` batches, a batch also writes the run index and the
 owner map folded to one row per run and per repository.  Later batches and
 readers take the newest committed fold plus the attempts of the batches after
 it, so the folders a batch reads stay bounded however long the stream runs.
+Publish records are kept apart in the same way: a fold begins a new folder of
+records with its own, and only the newest two of these folders are ever read.
 
 Every write goes to a fresh ``run=<attempt>`` folder and nothing is
 overwritten or deleted.  Readers use, per batch, its newest committed
@@ -37,7 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from issuelens.operators import landings
-from issuelens.sources.snapshots import commit, records, write_table
+from issuelens.sources import snapshots
+from issuelens.sources.snapshots import write_table
 
 BUCKETS = 64
 LOG = "landing_log"
@@ -49,11 +52,16 @@ PLAN = "plan"
 RUN_INDEX = "run_index"
 INDEX_FOLD = "run_index_folded"
 OWNERS_FOLD = "owners_folded"
-# Batches between folds of the run index and the owner map.
+ATTEMPTS_FOLD = "attempts_folded"
+# Folder of the record folders that folds begin.
+EPOCHS = "epochs"
+# Batches between folds of the run index, the owner map and the list of attempts.
 COMPACT_EVERY = 32
 RUN_INDEX_SCHEMA = "repo string, run_id bigint, first_fetch timestamp, first_batch bigint"
-OWNERS_SCHEMA = "repo string, hot_run_id bigint"
-OWNERS_FOLD_SCHEMA = "repo string, hot_run_id bigint, owner string"
+# ``hot_pages`` is the page limit that the repository's hot rows were kept up to.
+OWNERS_SCHEMA = "repo string, hot_run_id bigint, hot_pages int"
+OWNERS_FOLD_SCHEMA = "repo string, hot_run_id bigint, hot_pages int, owner string"
+ATTEMPTS_SCHEMA = "attempt string"
 RAW_ISSUE_SCHEMA = (
     "id bigint, repo string, number bigint, title string, state string, author_login string, "
     "created_at string, closed_at string, labels array<string>, comments bigint, loaded_at string"
@@ -84,8 +92,31 @@ def _status(spark: SparkSession, path: str) -> tuple[bool, bool]:
     return True, fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def _record_folders(spark: SparkSession, root: str) -> list[str]:
+    """The newest two folders of publish records; the first of all is ``root`` itself."""
+    epochs = snapshots.folder_names(spark, f"{root.rstrip('/')}/{EPOCHS}")
+    return [root, *(f"{root.rstrip('/')}/{EPOCHS}/{name}" for name in sorted(epochs))][-2:]
+
+
+def records(spark: SparkSession, root: str) -> list[dict]:
+    """The publish records from the last fold but one on; that fold covers all before it.
+
+    The one before the last is needed when the batch that folded last is replayed.
+    """
+    return [r for folder in _record_folders(spark, root) for r in snapshots.records(spark, folder)]
+
+
+def _commit(spark: SparkSession, root: str, batch_id: int, run: str, counts: dict[str, int]) -> None:
+    """Publish an attempt; one that folded also begins the next folder of records."""
+    folders = {_record_folders(spark, root)[-1]}
+    if OWNERS_FOLD in counts:
+        folders.add(f"{root.rstrip('/')}/{EPOCHS}/b{batch_id + 1:012d}")
+    for folder in sorted(folders):  # a replayed fold finds its folder begun already
+        snapshots.commit(spark, folder, run, counts)
+
+
 def committed_runs(spark: SparkSession, root: str, found: list[dict] | None = None) -> list[str]:
-    """Each batch's newest committed attempt, from the manifest (one small record per batch)."""
+    """The newest committed attempt of every batch in the publish records."""
     newest: dict[int, tuple[str, str]] = {}
     for r in records(spark, root) if found is None else found:
         key = (r["published_at"], r["run_id"])
@@ -145,6 +176,17 @@ def _owner_rows(spark: SparkSession, root: str, found: list[dict], runs: list[st
     return rows
 
 
+def _all_attempts(spark: SparkSession, root: str, found: list[dict], runs: list[str]) -> DataFrame:
+    """``(run)``: the committed attempt of every batch so far, through the newest fold."""
+    fold, later = _after_fold(found, ATTEMPTS_FOLD, runs)
+    rows = _runs(spark, later)
+    if fold is not None:
+        path = f"{root.rstrip('/')}/{ATTEMPTS_FOLD}/run={fold}"
+        folded = spark.read.schema(ATTEMPTS_SCHEMA).parquet(path)
+        rows = rows.unionByName(folded.withColumnRenamed("attempt", "run"))
+    return rows
+
+
 def _folded_index(rows: DataFrame) -> DataFrame:
     return rows.groupBy("repo", "run_id").agg(
         F.min("first_fetch").alias("first_fetch"), F.min("first_batch").alias("first_batch")
@@ -153,7 +195,9 @@ def _folded_index(rows: DataFrame) -> DataFrame:
 
 def _folded_owners(rows: DataFrame) -> DataFrame:
     return rows.groupBy("repo").agg(
-        F.max_by("hot_run_id", "owner").alias("hot_run_id"), F.max("owner").alias("owner")
+        F.max_by("hot_run_id", "owner").alias("hot_run_id"),
+        F.max_by("hot_pages", "owner").alias("hot_pages"),
+        F.max("owner").alias("owner"),
     )
 
 
@@ -203,9 +247,11 @@ def process_batch(
     previous = _folded_owners(
         _owner_rows(spark, root, found, earlier).join(touched, "repo", "left_semi")
     ).withColumnRenamed("owner", "hot_attempt")
+    # Hot rows kept up to a smaller page limit, as before a restart, lack pages that the log has.
+    has_pages = (F.col("hot_run_id") == F.col("run_id")) & (F.col("hot_pages") >= max_pages)
     source = (
         F.when(F.col("first_batch") == batch_id, F.lit("batch"))
-        .when(F.col("hot_run_id") == F.col("run_id"), F.lit("hot"))
+        .when(has_pages, F.lit("hot"))
         .otherwise(F.lit("log"))
     )
     counts[PLAN] = write_table(
@@ -231,7 +277,7 @@ def process_batch(
         from_log = (
             _read(spark, root, LOG, log_schema)
             .where(F.col("bucket").isin(log_buckets))
-            .join(_runs(spark, readable), "run", "left_semi")
+            .join(_all_attempts(spark, root, found, readable), "run", "left_semi")
             .where(read_part)
             .join(keys("log"), ["repo", "run_id"], "left_semi")
         )
@@ -252,7 +298,9 @@ def process_batch(
     outputs = {
         CONTRIB: issues,
         QUARANTINE: bad,
-        OWNERS: plan.select("repo", F.col("run_id").alias("hot_run_id")),
+        OWNERS: plan.select(
+            "repo", F.col("run_id").alias("hot_run_id"), F.lit(max_pages).alias("hot_pages")
+        ),
     }
     counts.update({part: write_table(root, part, df, run) for part, df in outputs.items()})
     if (batch_id + 1) % compact_every == 0:
@@ -262,7 +310,9 @@ def process_batch(
         counts[OWNERS_FOLD] = write_table(
             root, OWNERS_FOLD, _folded_owners(_owner_rows(spark, root, found, readable)), run
         )
-    commit(spark, root, run, counts)
+        attempts = _all_attempts(spark, root, found, readable).withColumnRenamed("run", "attempt")
+        counts[ATTEMPTS_FOLD] = write_table(root, ATTEMPTS_FOLD, attempts, run)
+    _commit(spark, root, batch_id, run, counts)
 
 
 def _owners(spark: SparkSession, root: str, found: list[dict], runs: list[str]) -> DataFrame:

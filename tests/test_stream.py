@@ -149,3 +149,27 @@ def test_folds_bound_what_a_batch_reads(spark):
     runs = issue_pages.committed_runs(spark, root, found)
     fold, later = issue_pages._after_fold(found, issue_pages.OWNERS_FOLD, runs)
     assert fold is not None and len(later) < 3
+    # Of eight batches, the records since the last fold but one are read.
+    assert len(runs) == 6
+    # A replay of the batch that folded last finds what the fold before it covers.
+    landed = spark.createDataFrame(batches[5], landings.ISSUE_PAGES_SCHEMA)
+    short = tempfile.mkdtemp(prefix="stream-refold-")
+    for i, own in enumerate([*batches[:6], batches[5]]):
+        landed = spark.createDataFrame(own, landings.ISSUE_PAGES_SCHEMA)
+        issue_pages.process_batch(spark, short, landed, min(i, 5), compact_every=3)
+    want, _ = landings.issue_snapshot(
+        spark.createDataFrame([p for b in batches[:6] for p in b], landings.ISSUE_PAGES_SCHEMA)
+    )
+    assert rows(issue_pages.published_issues(spark, short).collect()) == rows(want.collect())
+
+
+def test_a_larger_page_limit_reads_back_the_pages_it_lacks(spark):
+    from test_ingest import body, issue, t
+
+    # Made-up landings of one run: two pages under a limit of one, then a third under three.
+    pages = [(1, "x/x", p, t(p), 200, body(issue(p))) for p in (1, 2, 3)]
+    root = tempfile.mkdtemp(prefix="stream-limit-")
+    for i, (landed, limit) in enumerate([(pages[:2], 1), (pages[2:], 3)]):
+        batch = spark.createDataFrame(landed, landings.ISSUE_PAGES_SCHEMA)
+        issue_pages.process_batch(spark, root, batch, i, max_pages=limit)
+    assert sorted(r.id for r in issue_pages.published_issues(spark, root).collect()) == [1, 2, 3]
