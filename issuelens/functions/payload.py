@@ -57,7 +57,8 @@ def _whole(body: Column | str, kind: str) -> Column:
     outer = F.from_json(
         F.concat(F.lit("["), _col(body), F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"}
     )
-    return F.when(F.size(outer) == 1, outer[0])
+    # Bound to a lambda's variable, as a body named twice would be parsed twice.
+    return F.transform(F.array(outer), lambda values: F.when(F.size(values) == 1, values[0]))[0]
 
 
 def item_maps(body: Column | str) -> Column:
@@ -173,3 +174,16 @@ def repo_fields(m: Column) -> list[Column]:
         m["open_issues_count"].try_cast("bigint").alias("open_issues_count"),
         m["created_at"].alias("created_at"),
     ]
+
+
+def item_numbers(body: Column | str) -> Column:
+    """The ``number`` of every item of a JSON array body; null where it is no whole number.
+
+    Null when the body is not a JSON array.  Only this key is read from the items.
+    """
+    numbered = "struct<number:bigint>"
+    items = F.coalesce(
+        _whole(body, f"array<{numbered}>"),
+        F.transform(_whole(body, "array<string>"), lambda x: F.from_json(x, numbered)),
+    )
+    return F.transform(items, lambda x: x["number"])
