@@ -240,6 +240,19 @@ def test_wider_forms_of_personal_data_are_added(spark):
     assert not any(r.base for r in got.values())
 
 
+def test_numbers_of_things_are_not_personal_data(spark):
+    """Numbers here are made up for the test; the words around them are not those the trees learn from."""
+    things = [
+        "Your order 123-456-7890 has left.", "See ISBN 978-316-1484 for more.", "It has 200 300 4000 of them.",
+        "Ask about item 212-555-0100 today.", "Invoice nr. (212) 555-0100 is due.", "We paid $ 212.555.0100 for it.",
+        "Parcel 4111.1111.1111.1111 is late.", "Install release 4 . 18 . 1 . 10 now.",
+    ]
+    people = ["Call me on 212 555 0100 today.", "My order is late, so phone 212-555-0100 now.", "Reach Ann: 212-555-0100."]
+    table = spark.createDataFrame(list(enumerate(things + people)), "doc_id long, text string")
+    got = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(spark, table).collect()}
+    assert [got[i] for i in range(len(got))] == [0] * len(things) + [1] * len(people)
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <main><article><header><h1>A &amp; B</h1></header><p>First <b>bold</b>
