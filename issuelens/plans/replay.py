@@ -15,11 +15,11 @@ from issuelens.sources.tables import read_table
 TABLE = "issues"
 
 
-def _digest(rows: DataFrame) -> str:
+def digest(rows: DataFrame) -> str:
     """Tells whether rows have changed, whatever their order."""
     total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-    n, digest = rows.agg(F.count(F.lit(1)), total).first()
-    return f"{n}:{digest}"
+    n, summed = rows.agg(F.count(F.lit(1)), total).first()
+    return f"{n}:{summed}"
 
 
 def replay_loads(spark: SparkSession, rows: DataFrame, root: str) -> list[str]:
@@ -41,14 +41,14 @@ def replay_loads(spark: SparkSession, rows: DataFrame, root: str) -> list[str]:
 
     pending = sorted(texts)
     held = (current_record(spark, root, TABLE) or {}).get("note")
-    if held and held["load"] in texts and _digest(load(held["load"])) == held["digest"]:
+    if held and held["load"] in texts and digest(load(held["load"])) == held["digest"]:
         pending = [at for at in pending if at > held["load"]]
     table = Replacement(spark, root, TABLE)
     for at in pending:
         own = load(at)
         # Only the last one is compared with later.
-        digest = _digest(own) if at == pending[-1] else ""
-        table.publish(own, {"load": at, "digest": digest})
+        own_digest = digest(own) if at == pending[-1] else ""
+        table.publish(own, {"load": at, "digest": own_digest})
     return pending
 
 
