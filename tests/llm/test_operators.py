@@ -98,6 +98,17 @@ def test_rows_that_repeat_a_document_remove_nothing_from_it(spark):
     assert [r.n_removed for r in substring_dedup.remove_repeats(spark, twice).collect()] == [0, 0]
 
 
+def test_text_that_repeats_nowhere_is_left_out_of_the_search_for_repeats(spark):
+    rng = random.Random(5)
+    made_up = ["".join(rng.choices("abcdefgh ijklmnop", k=2000)) for _ in range(300)]
+    rows = [*enumerate(made_up), *enumerate(made_up[:100], 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    repeated = substring_dedup.key_filter(substring_dedup._anchor_counts(docs, 100), "anchor")
+    runs = substring_dedup._runs(docs, 100, repeated)
+    single = runs.where("doc_id between 100 and 299").count()
+    assert single * 5 < runs.where("doc_id < 100").count() * 2
+
+
 def test_tokens_match_the_library_and_come_back(spark, docs, texts, empty):
     from tokenizers import Tokenizer
 
