@@ -7,7 +7,9 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,18 @@ def test_similar_groups(spark, docs, texts, empty):
     assert jaccard_join.similar_groups(spark, empty).count() == 0
 
 
+def test_frequent_columns_are_counted_in_little_memory():
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 1 << 20, np.uint64)
+    hashes[:12] = [7, 7, 7, 7, 8, 8, 8, 9, 9, 5, 5, 5]
+    held = [hashes[:500], hashes[500:]]
+    tracemalloc.start()
+    columns, counts = jaccard_join._seen_often(held)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert dict(zip(columns.tolist(), counts.tolist())) == {5: 3, 7: 4, 8: 3} and not held
+    assert peak < 1.5 * hashes.nbytes
+
+
 def test_benchmark_overlap(spark, docs, texts, empty):
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     passage = words.findall(texts[35].translate(LOWER))[20:45]
